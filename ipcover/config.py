@@ -7,6 +7,7 @@ which every executor can reach, in a fresh sub-folder per run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
         if conf:
             sc.setCheckpointDir(conf)
             folder = sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        # A single-machine session: a local folder is reachable by every task.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ipcover-checkpoints-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return folder.rstrip("/")
