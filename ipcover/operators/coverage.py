@@ -34,6 +34,10 @@ from ipcover.operators.sweep import (
     sweep,
 )
 
+# Accuracy of the reported cut points: rank error at most 1 / 10,000 of the
+# positions (a deterministic guarantee of ``percentile_approx``).
+QUANTILE_ACCURACY_FOR_CUTS = 10_000
+
 
 def valid_ranges(ranges: DataFrame, lo: str = "lo", hi: str = "hi") -> DataFrame:
     """Rows whose start does not exceed their end; reversed rows dropped silently."""
@@ -328,10 +332,6 @@ def boundary_cut_points(ranges: DataFrame, buckets: int = 64) -> DataFrame:
     )
 
 
-# Rank error of 1 / 10,000 of the positions, well inside a 0.001 tolerance.
-QUANTILE_ACCURACY_FOR_CUTS = 10_000
-
-
 def preview_results(exclusive_numeric: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` exclusive runs with the smallest start, numbered 1 .. n.
 

@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1024
 
-# Approximate-quantile accuracy floor; relative rank error is 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Size range of the KLL sketch that picks cut points; larger is more exact.
+KLL_MIN_SIZE = 200
+KLL_MAX_SIZE = 16_384
 
 
 def default_bucket_count(spark: SparkSession) -> int:
@@ -48,17 +49,25 @@ def default_bucket_count(spark: SparkSession) -> int:
 def quantile_cut_points(df: DataFrame, column: str, buckets: int) -> list[int]:
     """Sorted, distinct cut points that split ``column`` into ``buckets`` parts.
 
-    One aggregation pass with a mergeable quantile sketch; only the
-    ``buckets - 1`` cut values reach the driver.  Cut points on raw (not yet
-    de-duplicated) positions bound every bucket to about ``rows / buckets``
-    rows: a heavily repeated position collapses to one row once aggregated,
-    so it cannot overfill its bucket.
+    One aggregation pass with a mergeable KLL quantile sketch, whose per-row
+    cost is a fraction of the exact-guarantee sketch of ``percentile_approx``;
+    only the ``buckets - 1`` cut values reach the driver.  Cut points decide
+    balance only, never results, so the sketch's small random rank error is
+    harmless; once taken they are fixed literals of the plan, so every task
+    and every retry uses the same ones.
+
+    Cut points on raw (not yet de-duplicated) positions bound every bucket to
+    about ``rows / buckets`` rows: a heavily repeated position collapses to
+    one row once aggregated, so it cannot overfill its bucket.
     """
     if buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(QUANTILE_ACCURACY, 20 * buckets)
-    row = df.agg(F.percentile_approx(column, probs, accuracy).alias("q")).first()
+    ranks = F.array(*(F.lit(i / buckets) for i in range(1, buckets)))
+    size = max(KLL_MIN_SIZE, min(KLL_MAX_SIZE, 8 * buckets))
+    sketch = F.kll_sketch_agg_bigint(F.col(column).cast("long"), F.lit(size))
+    row = df.agg(
+        F.when(F.count(F.col(column)) > 0, F.kll_sketch_get_quantile_bigint(sketch, ranks)).alias("q")
+    ).first()
     values = row["q"] if row is not None else None
     if not values:
         return []
@@ -68,7 +77,9 @@ def quantile_cut_points(df: DataFrame, column: str, buckets: int) -> list[int]:
 def bucket_of(pos: Column, cuts: Sequence[int]) -> Column:
     """Bucket index of ``pos``: the number of cut points not greater than it.
 
-    Built as a balanced binary ``CASE`` tree of depth ``log2(len(cuts) + 1)``.
+    A balanced binary ``CASE`` tree of depth ``log2(len(cuts) + 1)``; its
+    generated code grows with the number of cuts, so it suits short lists
+    (see ``with_bucket`` for long ones).
     """
     cuts = list(cuts)
 
@@ -81,6 +92,31 @@ def bucket_of(pos: Column, cuts: Sequence[int]) -> Column:
     return build(0, len(cuts)).cast("int")
 
 
+# Longest cut list turned into a CASE tree; longer lists use a binary search.
+CASE_TREE_LIMIT = 64
+
+
+def with_bucket(df: DataFrame, pos: str, cuts: Sequence[int], name: str = "_bucket") -> DataFrame:
+    """Add ``name``, the number of cut points not greater than ``pos``.
+
+    Short cut lists become one ``CASE`` tree.  Long ones are searched in a
+    constant array with a fixed number of halving steps, one projection per
+    step, so the generated code stays small for thousands of buckets.
+    """
+    cuts = list(cuts)
+    if len(cuts) <= CASE_TREE_LIMIT:
+        return df.withColumn(name, bucket_of(F.col(pos), cuts))
+    table = F.array(*(F.lit(c).cast("long") for c in cuts))
+    step = 1 << (len(cuts).bit_length() - 1)
+    out = df.withColumn(name, F.lit(0))
+    while step >= 1:
+        idx = F.col(name)
+        probe = F.get(table, idx + (step - 1))
+        out = out.withColumn(name, F.when(probe <= F.col(pos), idx + step).otherwise(idx))
+        step //= 2
+    return out
+
+
 def _key_names(keys: Sequence[str]) -> list[str]:
     return [f"_key{i}" for i in range(len(keys))]
 
@@ -120,7 +156,7 @@ def sweep(
     Ranks and neighbours are taken over the whole key, not per bucket.
     """
     keys = list(keys)
-    data = deltas.withColumn("_bucket", bucket_of(F.col("pos"), cuts))
+    data = with_bucket(deltas, "pos", cuts)
 
     summary = data.groupBy(*keys, "_bucket").agg(
         F.sum("delta").alias("_b_sum"),
@@ -171,7 +207,7 @@ def prefix_sum_at(
     whole ``order`` see each other's deltas in an arbitrary order, so callers
     give tied rows zero delta or a tie-breaking column.  Adds ``running``.
     """
-    data = rows.withColumn("_bucket", bucket_of(F.col("pos"), cuts))
+    data = with_bucket(rows, "pos", cuts)
     summary = data.groupBy("_bucket").agg(F.sum("delta").alias("_b_sum"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
