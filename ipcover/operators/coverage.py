@@ -125,7 +125,8 @@ class CoveragePlan:
         )
 
 
-def _to_text(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def numericnumeric_to_text(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``*keys, range_begin, range_end`` dotted text of numeric ``lo, hi`` runs."""
     return df.select(
         *keys,
         format_ipv4("lo").alias("range_begin"),
@@ -208,7 +209,7 @@ def exclusive_ranges(
     cuts: Sequence[int] | None = None,
 ) -> DataFrame:
     """Flagship: ``*keys, range_begin, range_end`` in dotted decimal."""
-    return _to_text(exclusive_ranges_numeric(ranges, keys, buckets, cuts), keys)
+    return numeric_to_text(exclusive_ranges_numeric(ranges, keys, buckets, cuts), keys)
 
 
 def exclusive_coverage(
@@ -362,7 +363,7 @@ def exclusive_ranges_from_deltas(
     segs = sweep(deltas.select("pos", "delta"), cuts).where(
         F.col("next_pos").isNotNull() & (F.col("depth") == 1)
     )
-    return _to_text(segs.select(F.col("pos").alias("lo"), (F.col("next_pos") - 1).alias("hi")), [])
+    return numeric_to_text(segs.select(F.col("pos").alias("lo"), (F.col("next_pos") - 1).alias("hi")), [])
 
 
 def boundary_deltas(ranges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ipcover.functions import ipv6 as v6
 from ipcover.operators.ordering import with_global_position
-from ipcover.operators.ranges import RowLimitExceeded, expand_offsets
+from ipcover.operators.ranges import EXPAND_CHUNK, RowLimitExceeded, expand_offsets
 
 GROUPS = [f"g{i}" for i in range(1, 9)]
 
@@ -102,13 +102,17 @@ def expand_ranges6(scans: DataFrame, id_col: str = "scan_id", max_rows: int | No
         id_col,
         *GROUPS,
         F.col("step").cast("long").alias("_step"),
-        (F.floor(F.col("span") / F.col("step")).cast("long") + 1).alias("_reached"),
+        # Exact integer division: a 64-bit span does not fit a double exactly.
+        (F.floor(F.col("span").cast("decimal(20,0)") / F.col("step").cast("decimal(20,0)")).cast("long") + 1).alias("_reached"),
     )
+    spread = True
     if max_rows is not None:
-        total = valid.agg(F.sum("_reached")).first()[0] or 0
+        stats = valid.agg(F.sum("_reached"), F.max("_reached")).first()
+        total = stats[0] or 0
         if total > max_rows:
             raise RowLimitExceeded(f"expansion would emit {total} rows, over the limit of {max_rows}")
-    expanded = expand_offsets(valid, F.col("_reached"), [id_col])
+        spread = (stats[1] or 0) > EXPAND_CHUNK
+    expanded = expand_offsets(valid, F.col("_reached"), [id_col], spread=spread)
     offset = F.col("_i") * F.col("_step")
     moved = v6.add_limbs(v6.limbs_from_groups(GROUPS), v6.long_addend(offset))
     return expanded.select(id_col, v6.text_from_limbs(moved).alias("addr"))

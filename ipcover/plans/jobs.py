@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ipcover.config import fresh_dir
 from ipcover.functions.ipv4 import format_ipv4
 from ipcover.operators import addresses, coverage, generate, ipv6, ranges
-from ipcover.sources import jdbc, search, text
+from ipcover.sources import jdbc, memory, search, text
 
 # Row limit of the expansion jobs unless the caller sets one.
 DEFAULT_EXPANSION_LIMIT = 1 << 31
@@ -64,11 +64,12 @@ def exclusive_ranges_from_memory(spark: SparkSession, tables_dir: str, show: int
     job.  The first ``show`` rows in start order are printed.
     """
     pairs = coverage.valid_ranges(_ranges(spark, tables_dir)).select("lo", "hi")
-    checked = ranges.require_valid_ranges(pairs)
-    numeric = coverage.exclusive_ranges_numeric(checked)
+    numeric = coverage.exclusive_ranges_numeric(memory.from_pairs(spark, pairs))
     if show:
+        # The result is checkpointed once, so printing does not recompute it.
+        numeric = numeric.checkpoint(eager=True)
         coverage.preview_results(numeric, show).show(show, truncate=False)
-    return coverage._to_text(numeric, [])
+    return coverage.numeric_to_text(numeric)
 
 
 def exclusive_ranges_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
