@@ -125,7 +125,7 @@ class CoveragePlan:
         )
 
 
-def numericnumeric_to_text(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def numeric_to_text(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``*keys, range_begin, range_end`` dotted text of numeric ``lo, hi`` runs."""
     return df.select(
         *keys,

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ipcover.config import reliable_checkpoint
+
 
 def with_global_position(
     df: DataFrame,
@@ -36,7 +38,7 @@ def with_global_position(
     if tiebreak:
         keyed = df.withColumn("_tie", F.monotonically_increasing_id())
         sort_key.append(F.col("_tie"))
-    ordered = keyed.orderBy(*sort_key).checkpoint(eager=True)
+    ordered = reliable_checkpoint(keyed.orderBy(*sort_key))
 
     part = F.spark_partition_id()
     indexed = ordered.select(

@@ -26,7 +26,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipcover.config import fresh_dir
+from ipcover.config import fresh_dir, reliable_checkpoint
 from ipcover.functions.ipv4 import format_ipv4
 from ipcover.operators import addresses, coverage, generate, ipv6, ranges
 from ipcover.sources import jdbc, memory, search, text
@@ -67,7 +67,7 @@ def exclusive_ranges_from_memory(spark: SparkSession, tables_dir: str, show: int
     numeric = coverage.exclusive_ranges_numeric(memory.from_pairs(spark, pairs))
     if show:
         # The result is checkpointed once, so printing does not recompute it.
-        numeric = numeric.checkpoint(eager=True)
+        numeric = reliable_checkpoint(numeric)
         coverage.preview_results(numeric, show).show(show, truncate=False)
     return coverage.numeric_to_text(numeric)
 
@@ -422,7 +422,7 @@ def publish_search_documents(
     es_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Exclusive ranges sent as search documents; returns the documents."""
-    results = exclusive_ranges(spark, tables_dir).checkpoint(eager=True)
+    results = reliable_checkpoint(exclusive_ranges(spark, tables_dir))
     docs = search.search_documents(search.stamp_results(results, run_time))
     out = bulk_path or fresh_dir(spark, "search-bulk")
     search.publish_documents(docs, index, out, es_options)
