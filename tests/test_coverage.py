@@ -242,3 +242,12 @@ def test_no_single_partition_except_summary(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     # Only the per-bucket summary may be gathered in one partition.
     assert plan.count("SinglePartition") <= 1
+
+
+def test_scan_reads_only_range_columns(spark, tmp_path):
+    path = str(tmp_path / "ranges")
+    rows = [(i, "as1", i * 10, i * 10 + 5, "note") for i in range(100)]
+    spark.createDataFrame(rows, "range_id long, owner_as string, lo long, hi long, label string").write.parquet(path)
+    plan = C.exclusive_ranges(spark.read.parquet(path), buckets=4)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<lo:bigint,hi:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(lo), IsNotNull(hi)]" in plan

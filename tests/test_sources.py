@@ -10,7 +10,7 @@ from ipcover.operators.coverage import exclusive_ranges
 from ipcover.plans import end_to_end
 from ipcover.plans.reconcile import reconcile
 from ipcover.sources import jdbc, search, text
-from ipcover.streaming.exclusive_stream import StreamPaths, read_result, start_exclusive_ranges_stream
+from ipcover.streaming.exclusive_stream import StreamPaths, await_all, read_result, start_exclusive_ranges_stream
 
 # Range file lines, made up for the tests, with the faults such files carry.
 FILE_A = [
@@ -150,15 +150,15 @@ def test_stream_restart(spark, scratch):
     files["f06.csv"] = ["10.0.0.0,10.0.9.255"]
     staged = f"{scratch}/staged"
     write_files(staged, files)
-    paths = StreamPaths(*(f"{scratch}/{p}" for p in ("watch", "ckpt", "deltas", "result", "quarantine")))
+    paths = StreamPaths(*(f"{scratch}/{p}" for p in ("watch", "ckpt", "result", "quarantine")))
     os.makedirs(paths.watch)
     names = sorted(files)
     for part in (names[:3], names[3:]):
         for n in part:
             os.rename(os.path.join(staged, n), os.path.join(paths.watch, n))
-        start_exclusive_ranges_stream(spark, paths, max_files_per_trigger=2, available_now=True).awaitTermination()
+        await_all(start_exclusive_ranges_stream(spark, paths, max_files_per_trigger=2, available_now=True))
     # A restart with nothing new changes nothing.
-    start_exclusive_ranges_stream(spark, paths, available_now=True).awaitTermination()
+    await_all(start_exclusive_ranges_stream(spark, paths, available_now=True))
     streamed = sorted(tuple(r) for r in read_result(spark, paths).collect())
     batch = sorted(tuple(r) for r in end_to_end.exclusive_from_csv(spark, paths.watch).collect())
     assert streamed == batch and streamed
