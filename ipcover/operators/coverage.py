@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ipcover.functions.ipv4 import SPACE, format_ipv4
 from ipcover.operators.sweep import (
+    choose_cut_points,
     default_bucket_count,
     prefix_sum_at,
     quantile_cut_points,
@@ -80,8 +81,10 @@ class CoveragePlan:
             events = events.unionByName(extra)
         self.events = events
         if cuts is None:
-            n = buckets if buckets is not None else default_bucket_count(spark)
-            cuts = quantile_cut_points(events, "pos", n)
+            if buckets is not None:
+                cuts = quantile_cut_points(events, "pos", buckets)
+            else:
+                cuts = choose_cut_points(ranges, events, "pos", default_bucket_count(spark))
         self.cuts = list(cuts)
 
     def deltas(self) -> DataFrame:

@@ -46,6 +46,35 @@ def default_bucket_count(spark: SparkSession) -> int:
     return max(MIN_BUCKETS, min(MAX_BUCKETS, 4 * parts))
 
 
+# Inputs whose estimated size is at most this skip the cut-point pass and use
+# equal-width buckets: at that size balance does not matter.
+SMALL_INPUT_BYTES = 16 << 20
+
+
+def estimated_size(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes, or None when unknown."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def equal_width_cut_points(buckets: int, lo: int = 0, hi: int = 1 << 32) -> list[int]:
+    """Cut points splitting ``lo .. hi`` into ``buckets`` equal parts."""
+    if buckets <= 1:
+        return []
+    width = (hi - lo) / buckets
+    return sorted({lo + int(i * width) for i in range(1, buckets)})
+
+
+def choose_cut_points(source: DataFrame, positions: DataFrame, column: str, buckets: int) -> list[int]:
+    """Quantile cut points of ``positions``, or equal-width ones for a small ``source``."""
+    size = estimated_size(source)
+    if size is not None and size <= SMALL_INPUT_BYTES:
+        return equal_width_cut_points(buckets)
+    return quantile_cut_points(positions, column, buckets)
+
+
 def quantile_cut_points(df: DataFrame, column: str, buckets: int) -> list[int]:
     """Sorted, distinct cut points that split ``column`` into ``buckets`` parts.
 
