@@ -303,11 +303,14 @@ def address_coverage_depth(
         .select("pos", F.lit(0).cast("long").alias("delta"), F.lit(1).alias("_probe"))
     )
     stream = deltas.unionByName(probes)
-    n = buckets if buckets is not None else default_bucket_count(spark)
     raw_positions = plan_events.select("pos").unionByName(
         points.where(F.col(ip_col).isNotNull()).select(F.col(ip_col).cast("long").alias("pos"))
     )
-    cuts = quantile_cut_points(raw_positions, "pos", n)
+    if buckets is not None:
+        cuts = quantile_cut_points(raw_positions, "pos", buckets)
+    else:
+        both = ranges.select(F.col("lo").alias("pos")).unionByName(points.select(F.col(ip_col).alias("pos")))
+        cuts = choose_cut_points(both, raw_positions, "pos", default_bucket_count(spark))
     depths = (
         prefix_sum_at(stream, cuts, ["pos", "_probe"])
         .where(F.col("_probe") == 1)
@@ -361,8 +364,10 @@ def exclusive_ranges_from_deltas(
     that folds each batch of new ranges into a running delta table.
     """
     if cuts is None:
-        n = buckets if buckets is not None else default_bucket_count(deltas.sparkSession)
-        cuts = quantile_cut_points(deltas, "pos", n)
+        if buckets is not None:
+            cuts = quantile_cut_points(deltas, "pos", buckets)
+        else:
+            cuts = choose_cut_points(deltas, deltas, "pos", default_bucket_count(deltas.sparkSession))
     segs = sweep(deltas.select("pos", "delta"), cuts).where(
         F.col("next_pos").isNotNull() & (F.col("depth") == 1)
     )
