@@ -113,11 +113,13 @@ class CoveragePlan:
         ``label`` is an expression of ``depth`` and ``prev_label`` the same
         expression of ``prev_depth``.  Returns ``*keys, lo, hi, depth`` where
         ``depth`` is the depth of the run's first segment.  A second sweep over
-        the label changes finds where each run ends.
+        the label changes finds where each run ends; it reuses the first
+        sweep's buckets, so the change rows are neither shuffled nor sorted
+        again.
         """
-        sw = self.sweep()
+        sw = sweep(self.deltas(), self.cuts, self.keys, keep_bucket=True)
         changes = sw.where(F.col("prev_depth").isNull() | (label != prev_label)).select(
-            *self.keys, "pos", F.col("depth").alias("run_depth"), F.lit(0).cast("long").alias("delta")
+            *self.keys, "_bucket", "pos", F.col("depth").alias("run_depth"), F.lit(0).cast("long").alias("delta")
         )
         nxt = sweep(changes, self.cuts, self.keys)
         return nxt.where(F.col("next_pos").isNotNull()).select(

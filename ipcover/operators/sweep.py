@@ -170,6 +170,7 @@ def sweep(
     deltas: DataFrame,
     cuts: Sequence[int],
     keys: Sequence[str] = (),
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Ordered sweep over distinct positions.
 
@@ -183,9 +184,14 @@ def sweep(
     - ``boundary_no``: 1-based rank of ``pos`` within its key.
 
     Ranks and neighbours are taken over the whole key, not per bucket.
+
+    With ``keep_bucket`` the output keeps ``_bucket``.  An input that already
+    has ``_bucket`` (the output of an earlier sweep with the same cuts) keeps
+    it, so Spark sees the data is already partitioned and sorted by bucket and
+    the sweep needs no new shuffle or sort.
     """
     keys = list(keys)
-    data = with_bucket(deltas, "pos", cuts)
+    data = deltas if "_bucket" in deltas.columns else with_bucket(deltas, "pos", cuts)
 
     summary = data.groupBy(*keys, "_bucket").agg(
         F.sum("delta").alias("_b_sum"),
@@ -207,9 +213,10 @@ def sweep(
     joined = _join_summary(data, summary, keys)
     w = Window.partitionBy(*keys, "_bucket").orderBy("pos")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    passthrough = [c for c in deltas.columns]
+    passthrough = [c for c in deltas.columns if c != "_bucket"]
     out = joined.select(
         *passthrough,
+        "_bucket",
         (F.col("_carry") + F.sum("delta").over(running)).alias("depth"),
         (F.col("_rows_before") + F.row_number().over(w)).alias("boundary_no"),
         F.coalesce(F.lead("pos").over(w), F.col("_next_first")).alias("next_pos"),
@@ -217,6 +224,7 @@ def sweep(
     )
     return out.select(
         *passthrough,
+        *(["_bucket"] if keep_bucket else []),
         "depth",
         F.when(F.col("boundary_no") > 1, F.col("depth") - F.col("delta")).alias("prev_depth"),
         "next_pos",
