@@ -278,6 +278,13 @@ def generate_ranges(
     return spark.read.parquet(out)
 
 
+def generate_addresses(spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 0) -> DataFrame:
+    """Uniform random IPv4 addresses, as many as ``host_addrs`` holds unless ``n`` is given."""
+    if n is None:
+        n = table(spark, tables_dir, "host_addrs").count()
+    return generate.generate_addresses(spark, max(1, n), seed=seed)
+
+
 # IPv4 address tables.
 
 
