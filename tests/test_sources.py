@@ -191,3 +191,21 @@ def test_sample_addresses(spark):
         lo, hi = {1: (10, 20), 2: (5, 5), 3: (0, 4294967295)}[r["range_id"]]
         assert (lo <= r["ip"] < hi) or (lo == hi == r["ip"])
     assert s1.count() == 150
+
+
+def test_generate_addresses(spark):
+    a = G.generate_addresses(spark, 2000, seed=4)
+    b = G.generate_addresses(spark.range(1).sparkSession, 2000, seed=4).repartition(5)
+    assert sorted(a.collect()) == sorted(b.collect())
+    ips = [r["ip"] for r in a.collect()]
+    assert all(0 <= ip <= 4294967295 for ip in ips)
+    assert len(set(ip >> 24 for ip in ips)) > 200
+
+
+def test_pairs_are_validated_strictly(spark):
+    from ipcover.sources.memory import from_pairs
+
+    ok = from_pairs(spark, [(1, 5), (7, 7)])
+    assert sorted(tuple(r) for r in ok.collect()) == [(1, 5), (7, 7)]
+    with pytest.raises(Exception, match="reversed range: lo=9 > hi=2"):
+        from_pairs(spark, [(1, 5), (9, 2)]).count()
