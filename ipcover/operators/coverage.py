@@ -84,7 +84,7 @@ class CoveragePlan:
             if buckets is not None:
                 cuts = quantile_cut_points(events, "pos", buckets)
             else:
-                cuts = choose_cut_points(ranges, events, "pos", default_bucket_count(spark))
+                cuts = choose_cut_points(ranges, events, "pos")
         self.cuts = list(cuts)
 
     def deltas(self) -> DataFrame:
@@ -312,7 +312,7 @@ def address_coverage_depth(
         cuts = quantile_cut_points(raw_positions, "pos", buckets)
     else:
         both = ranges.select(F.col("lo").alias("pos")).unionByName(points.select(F.col(ip_col).alias("pos")))
-        cuts = choose_cut_points(both, raw_positions, "pos", default_bucket_count(spark))
+        cuts = choose_cut_points(both, raw_positions, "pos")
     depths = (
         prefix_sum_at(stream, cuts, ["pos", "_probe"])
         .where(F.col("_probe") == 1)
@@ -369,7 +369,7 @@ def exclusive_ranges_from_deltas(
         if buckets is not None:
             cuts = quantile_cut_points(deltas, "pos", buckets)
         else:
-            cuts = choose_cut_points(deltas, deltas, "pos", default_bucket_count(deltas.sparkSession))
+            cuts = choose_cut_points(deltas, deltas, "pos")
     segs = sweep(deltas.select("pos", "delta"), cuts).where(
         F.col("next_pos").isNotNull() & (F.col("depth") == 1)
     )

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,14 +37,23 @@ KLL_MIN_SIZE = 200
 KLL_MAX_SIZE = 16_384
 
 
-def default_bucket_count(spark: SparkSession) -> int:
-    """Four buckets per shuffle partition, within ``MIN_BUCKETS .. MAX_BUCKETS``.
+# Input bytes per sweep bucket when the input size is known.
+BYTES_PER_BUCKET = 4 << 20
 
-    Several buckets per partition smooth out hash collisions of bucket ids;
-    adaptive execution coalesces partitions that end up small.
+
+def default_bucket_count(spark: SparkSession, size_bytes: int | None = None) -> int:
+    """Number of sweep buckets, within ``MIN_BUCKETS .. MAX_BUCKETS``.
+
+    Four buckets per shuffle partition, since several buckets per partition
+    smooth out hash collisions of bucket ids; when the input's size is known,
+    no more than one bucket per ``BYTES_PER_BUCKET`` of it, so small tables
+    are not cut into hundreds of tiny buckets.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, 4 * parts))
+    count = 4 * parts
+    if size_bytes is not None:
+        count = min(count, -(-size_bytes // BYTES_PER_BUCKET))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, count))
 
 
 # Inputs whose estimated size is at most this skip the cut-point pass and use
@@ -67,12 +77,20 @@ def equal_width_cut_points(buckets: int, lo: int = 0, hi: int = 1 << 32) -> list
     return sorted({lo + int(i * width) for i in range(1, buckets)})
 
 
-def choose_cut_points(source: DataFrame, positions: DataFrame, column: str, buckets: int) -> list[int]:
-    """Quantile cut points of ``positions``, or equal-width ones for a small ``source``."""
+def choose_cut_points(
+    source: DataFrame, positions: DataFrame, column: str, buckets: int | None = None
+) -> list[int]:
+    """Cut points for a sweep over ``positions`` derived from ``source``.
+
+    The bucket count defaults to ``default_bucket_count`` for the source's
+    estimated size.  A small source gets equal-width cut points without a
+    pass over the data; any other gets quantile cut points.
+    """
     size = estimated_size(source)
+    n = buckets if buckets is not None else default_bucket_count(source.sparkSession, size)
     if size is not None and size <= SMALL_INPUT_BYTES:
-        return equal_width_cut_points(buckets)
-    return quantile_cut_points(positions, column, buckets)
+        return equal_width_cut_points(n)
+    return quantile_cut_points(positions, column, n)
 
 
 def quantile_cut_points(df: DataFrame, column: str, buckets: int) -> list[int]:
@@ -135,7 +153,9 @@ def with_bucket(df: DataFrame, pos: str, cuts: Sequence[int], name: str = "_buck
     cuts = list(cuts)
     if len(cuts) <= CASE_TREE_LIMIT:
         return df.withColumn(name, bucket_of(F.col(pos), cuts))
-    table = F.array(*(F.lit(c).cast("long") for c in cuts))
+    # One array literal (a NumPy array becomes a single constant, not an
+    # expression per element), probed at a computed index each step.
+    table = F.lit(np.array(cuts, dtype=np.int64))
     step = 1 << (len(cuts).bit_length() - 1)
     out = df.withColumn(name, F.lit(0))
     while step >= 1:
