@@ -45,14 +45,16 @@ def default_bucket_count(spark: SparkSession, size_bytes: int | None = None) ->
     """Number of sweep buckets, within ``MIN_BUCKETS .. MAX_BUCKETS``.
 
     Four buckets per shuffle partition, since several buckets per partition
-    smooth out hash collisions of bucket ids; when the input's size is known,
-    no more than one bucket per ``BYTES_PER_BUCKET`` of it, so small tables
-    are not cut into hundreds of tiny buckets.
+    smooth out hash collisions of bucket ids.  When the input's size is known,
+    no more than one bucket per ``BYTES_PER_BUCKET`` of it, but never fewer
+    than four per core, so small tables are not cut into hundreds of tiny
+    buckets and every core still gets work.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     count = 4 * parts
     if size_bytes is not None:
-        count = min(count, -(-size_bytes // BYTES_PER_BUCKET))
+        floor = 4 * spark.sparkContext.defaultParallelism
+        count = min(count, max(floor, -(-size_bytes // BYTES_PER_BUCKET)))
     return max(MIN_BUCKETS, min(MAX_BUCKETS, count))
 
 
