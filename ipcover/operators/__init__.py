@@ -1,0 +1 @@
+"""DataFrame jobs: the ordered sweep, coverage, ranges, addresses and generators."""

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from ipcover.functions.ipv4 import SPACE, format_ipv4
 from ipcover.operators.sweep import (
     choose_cut_points,
-    default_bucket_count,
     prefix_sum_at,
     quantile_cut_points,
     sweep,
@@ -293,7 +292,6 @@ def address_coverage_depth(
     points by equality, where adaptive execution splits a heavily repeated
     address.
     """
-    spark = ranges.sparkSession
     plan_events = _events(ranges, (), "lo", "hi")
     deltas = plan_events.groupBy("pos").agg(F.sum("delta").alias("delta")).select(
         "pos", "delta", F.lit(0).alias("_probe")

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipcover.functions.ipv4 import MAX_ADDRESS, SPACE
+from ipcover.functions.ipv4 import SPACE
 
 
 def _uniform(bound: Column | int, *parts: Column | int) -> Column:
@@ -89,5 +89,3 @@ def sample_addresses(
     ).otherwise(F.col("lo"))
     return draws.select(id_col, F.col("draw").cast("int").alias("draw"), ip.alias("ip"))
 
-
-__all__ = ["generate_ranges", "generate_addresses", "sample_addresses", "MAX_ADDRESS"]
