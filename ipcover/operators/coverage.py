@@ -222,29 +222,17 @@ def exclusive_coverage(
     buckets: int | None = None,
     cuts: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Per key: exclusive pieces and addresses, 0 and 0 for fully shared keys."""
-    pieces = (
-        exclusive_ranges_numeric(ranges, keys, buckets, cuts)
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("pieces"),
-            F.sum(F.col("hi") - F.col("lo") + 1).alias("addresses"),
-        )
-    )
-    owners = valid_ranges(ranges).select(*keys).distinct()
-    renamed = pieces
-    aliases = [f"_p{i}" for i in range(len(keys))]
-    for k, a in zip(keys, aliases):
-        renamed = renamed.withColumnRenamed(k, a)
-    cond = None
-    for k, a in zip(keys, aliases):
-        c = F.col(k).eqNullSafe(F.col(a))
-        cond = c if cond is None else cond & c
-    joined = owners.join(renamed, cond, "left")
-    return joined.select(
-        *keys,
-        F.coalesce("pieces", F.lit(0)).cast("long").alias("pieces"),
-        F.coalesce("addresses", F.lit(0)).cast("long").alias("addresses"),
+    """Per key: exclusive pieces and addresses, 0 and 0 for fully shared keys.
+
+    Aggregated straight from the keyed sweep: every key with a valid row has
+    boundary rows there, so keys without exclusive pieces appear with zeros
+    without a separate list of keys or a join.
+    """
+    segs = CoveragePlan(ranges, keys, buckets=buckets, cuts=cuts).sweep()
+    piece = (F.col("depth") == 1) & F.col("next_pos").isNotNull()
+    return segs.groupBy(*keys).agg(
+        F.count(F.when(piece, 1)).cast("long").alias("pieces"),
+        F.coalesce(F.sum(F.when(piece, F.col("next_pos") - F.col("pos"))), F.lit(0)).cast("long").alias("addresses"),
     )
 
 
