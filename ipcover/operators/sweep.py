@@ -16,8 +16,11 @@ task.  This module computes the same result as a two-level prefix sum:
    finishes the prefix sum inside each bucket.
 
 Only the summary, at most one row per bucket and key, is ever ordered as a
-whole.  Cut points are turned into a balanced ``CASE`` tree, so the bucket is a
-native expression and the plan stays inside whole-stage code generation.
+whole.  The bucket of a position is a native expression (a balanced ``CASE``
+tree for short cut lists, a fixed-step binary search in one array literal for
+long ones), so the plan stays inside whole-stage code generation.  Cut points
+come from a KLL sketch in one pass, or, for inputs small enough that balance
+does not matter, are equal-width and need no pass at all.
 """
 
 from __future__ import annotations
@@ -36,7 +39,6 @@ MAX_BUCKETS = 1024
 KLL_MIN_SIZE = 200
 KLL_MAX_SIZE = 16_384
 
-
 # Input bytes per sweep bucket when the input size is known.
 BYTES_PER_BUCKET = 4 << 20
 
