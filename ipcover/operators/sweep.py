@@ -215,7 +215,11 @@ def sweep(
     the sweep needs no new shuffle or sort.
     """
     keys = list(keys)
-    data = deltas if "_bucket" in deltas.columns else with_bucket(deltas, "pos", cuts)
+    if "_bucket" in deltas.columns:
+        data = deltas
+    else:
+        # One shuffle by bucket serves the summary and the window alike.
+        data = with_bucket(deltas, "pos", cuts).repartition(*keys, "_bucket")
 
     summary = data.groupBy(*keys, "_bucket").agg(
         F.sum("delta").alias("_b_sum"),
@@ -234,17 +238,25 @@ def sweep(
         F.lead("_b_first_delta").over(ws).alias("_next_first_delta"),
     )
 
-    joined = _join_summary(data, summary, keys)
     w = Window.partitionBy(*keys, "_bucket").orderBy("pos")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     passthrough = [c for c in deltas.columns if c != "_bucket"]
+    local = data.select(
+        *passthrough,
+        "_bucket",
+        F.sum("delta").over(running).alias("_local_depth"),
+        F.row_number().over(w).alias("_local_rank"),
+        F.lead("pos").over(w).alias("_lead_pos"),
+        F.lead("delta").over(w).alias("_lead_delta"),
+    )
+    joined = _join_summary(local, summary, keys)
     out = joined.select(
         *passthrough,
         "_bucket",
-        (F.col("_carry") + F.sum("delta").over(running)).alias("depth"),
-        (F.col("_rows_before") + F.row_number().over(w)).alias("boundary_no"),
-        F.coalesce(F.lead("pos").over(w), F.col("_next_first")).alias("next_pos"),
-        F.coalesce(F.lead("delta").over(w), F.col("_next_first_delta")).alias("_next_delta"),
+        (F.col("_carry") + F.col("_local_depth")).alias("depth"),
+        (F.col("_rows_before") + F.col("_local_rank")).alias("boundary_no"),
+        F.coalesce(F.col("_lead_pos"), F.col("_next_first")).alias("next_pos"),
+        F.coalesce(F.col("_lead_delta"), F.col("_next_first_delta")).alias("_next_delta"),
     )
     return out.select(
         *passthrough,
