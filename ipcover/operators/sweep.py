@@ -280,16 +280,15 @@ def prefix_sum_at(
     whole ``order`` see each other's deltas in an arbitrary order, so callers
     give tied rows zero delta or a tie-breaking column.  Adds ``running``.
     """
-    data = with_bucket(rows, "pos", cuts)
+    data = with_bucket(rows, "pos", cuts).repartition("_bucket")
     summary = data.groupBy("_bucket").agg(F.sum("delta").alias("_b_sum"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         "_bucket", F.coalesce(F.sum("_b_sum").over(before), F.lit(0)).alias("_carry")
     )
-    joined = _join_summary(data, summary, [])
     w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return joined.select(
-        *rows.columns, (F.col("_carry") + F.sum("delta").over(w)).alias("running")
-    )
+    local = data.select(*rows.columns, "_bucket", F.sum("delta").over(w).alias("_local"))
+    joined = _join_summary(local, summary, [])
+    return joined.select(*rows.columns, (F.col("_carry") + F.col("_local")).alias("running"))
