@@ -89,16 +89,16 @@ def offset_limbs(offset: int) -> list[int]:
 
 def add_limbs(limbs: Sequence[Column], addend: Sequence[Column | int]) -> list[Column]:
     """``(a + b) mod 2**128`` limb by limb, carrying from least significant up."""
-    out: list[Column] = [None] * 4  # type: ignore[list-item]
+    reversed_out: list[Column] = []
     carry: Column | None = None
     for i in (3, 2, 1, 0):
         b = addend[i]
         s = limbs[i] + (F.lit(b) if isinstance(b, int) else b)
         if carry is not None:
             s = s + carry
-        out[i] = s.bitwiseAND(LIMB_MASK)
+        reversed_out.append(s.bitwiseAND(LIMB_MASK))
         carry = F.shiftright(s, 32)
-    return out
+    return reversed_out[::-1]
 
 
 def long_addend(offset: Column) -> list[Column]:
