@@ -110,6 +110,17 @@ def test_database_round_trip(spark):
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in exclusive_ranges(ranges).collect())
 
 
+def test_database_numeric_split(spark):
+    url = derby(spark)
+    run_sql(spark, url, "CREATE TABLE ranges (id INT, ipFr VARCHAR(64), ipTo VARCHAR(64))")
+    for i in range(40):
+        run_sql(spark, url, f"INSERT INTO ranges VALUES ({i}, '10.0.{i}.0', '10.0.{i}.9')")
+    run_sql(spark, url, "INSERT INTO ranges VALUES (NULL, '9.0.0.0', '9.0.0.1')")
+    stored = jdbc.read_text_ranges(spark, url, "ranges", numeric_split=("ID", 0, 40, 4))
+    assert stored.rdd.getNumPartitions() == 4
+    assert stored.count() == 41
+
+
 def test_split_predicates_cover_everything():
     preds = jdbc.text_split_predicates("ipFr", ["3", "7"])
     assert preds == ['"ipFr" < \'3\'', '"ipFr" >= \'3\' AND "ipFr" < \'7\'', '"ipFr" >= \'7\'', '"ipFr" IS NULL']
