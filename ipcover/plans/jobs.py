@@ -189,6 +189,15 @@ def exclusive_ranges_generated(
     return coverage.exclusive_ranges(gen, buckets=buckets)
 
 
+def exclusive_ranges_generated_in_one_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The generated benchmark workload squeezed into the 10.0.0.0/8 network.
+
+    Every range starts and ends inside one /8, so addresses cluster the way a
+    hot network does; the quantile cut points keep the sweep buckets balanced.
+    """
+    return exclusive_ranges_generated(spark, tables_dir, squeeze_into=10)
+
+
 # Range table hygiene and rendering.
 
 
