@@ -88,6 +88,20 @@ def exclusive_coverage_by_owner(spark: SparkSession, tables_dir: str) -> DataFra
     return coverage.exclusive_coverage(_ranges(spark, tables_dir), keys=["owner_as"])
 
 
+def exclusive_ranges_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exclusive ranges within each day's load of ``addr_ranges``.
+
+    Rows are grouped by the UTC day of ``loaded_at`` (taken from epoch
+    microseconds, so the session time zone does not move it); an address is
+    exclusive for a day when exactly one row loaded that day contains it.
+    Comparing a day's output with its input shows how much of that batch
+    conflicts with itself.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    df = _ranges(spark, tables_dir).withColumn("load_day", day)
+    return coverage.exclusive_ranges(df, keys=["load_day"])
+
+
 def exclusive_ranges_from_cidr4(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address space held by exactly one valid CIDR block of ``net_blocks``."""
     blocks = addresses.cidr4_to_ranges(table(spark, tables_dir, "net_blocks"))

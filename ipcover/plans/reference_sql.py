@@ -115,6 +115,12 @@ SELECT net, {_dotted("lo")} AS range_begin, {_dotted("hi")} AS range_end
 FROM s WHERE depth = 1 AND hi IS NOT NULL
 """
 
+EXCLUSIVE_RANGES_BY_LOAD_DAY = f"""
+WITH {_sweep("SELECT DATE '1970-01-01' + CAST(floor(epoch_us(loaded_at) / 86400000000) AS INTEGER) AS load_day, lo, hi FROM addr_ranges", "load_day")}
+SELECT load_day, {_dotted("lo")} AS range_begin, {_dotted("hi")} AS range_end
+FROM s WHERE depth = 1 AND hi IS NOT NULL
+"""
+
 EXCLUSIVE_COVERAGE_BY_OWNER = f"""
 WITH {_sweep("SELECT owner_as, lo, hi FROM addr_ranges", "owner_as")},
 x AS (SELECT owner_as, COUNT(*) AS pieces, SUM(hi - lo + 1) AS addresses
