@@ -60,3 +60,44 @@ def test_landing_law(spark, folder, tmp_path):
     total = spark.read.parquet(f"{folder}/range_feed.parquet").count()
     assert table.count() == total
     assert landed.count() == table.where("status = 'landed'").count()
+
+
+def test_load_day_law(spark, folder):
+    from pyspark.sql import functions as F
+
+    from ipcover.operators.coverage import exclusive_ranges
+
+    by_day = jobs.exclusive_ranges_by_load_day(spark, folder)
+    ranges = spark.read.parquet(f"{folder}/addr_ranges.parquet")
+    days = [r[0] for r in by_day.groupBy("load_day").count().orderBy(F.desc("count"), "load_day").limit(3).collect()]
+    for day in days:
+        alone = exclusive_ranges(ranges.where(F.to_date(F.col("loaded_at")) == F.lit(day)))
+        got = sorted(tuple(r) for r in by_day.where(F.col("load_day") == F.lit(day)).drop("load_day").collect())
+        assert got == sorted(tuple(r) for r in alone.collect())
+
+
+def test_load_day_is_the_utc_day(spark, tmp_path):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    # Made-up rows either side of midnight UTC: the two overlapping ranges
+    # loaded a microsecond apart fall on different days and stay exclusive.
+    rows = [
+        (1, "as1", 100, 200, dt.datetime(2026, 1, 1, 23, 59, 59, 999999, tzinfo=utc)),
+        (2, "as1", 150, 250, dt.datetime(2026, 1, 2, 0, 0, 0, tzinfo=utc)),
+        (3, "as1", 180, 190, dt.datetime(2026, 1, 2, 12, 0, 0, tzinfo=utc)),
+    ]
+    df = spark.createDataFrame(rows, "range_id long, owner_as string, lo long, hi long, loaded_at timestamp")
+    df.write.parquet(str(tmp_path / "addr_ranges.parquet"))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = sorted(tuple(r) for r in jobs.exclusive_ranges_by_load_day(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    assert got == [
+        (d1, "0.0.0.100", "0.0.0.200"),
+        (d2, "0.0.0.150", "0.0.0.179"),
+        (d2, "0.0.0.191", "0.0.0.250"),
+    ]
