@@ -64,6 +64,20 @@ def default_bucket_count(spark: SparkSession, size_bytes: int | None = None) ->
 # equal-width buckets: at that size balance does not matter.
 SMALL_INPUT_BYTES = 16 << 20
 
+# Input bytes per bucket for those small inputs.
+SMALL_BYTES_PER_BUCKET = 1 << 20
+
+
+def small_input_bucket_count(spark: SparkSession, size_bytes: int) -> int:
+    """Buckets for a small input: about one per MB, at least ``MIN_BUCKETS``, at most one per core.
+
+    Each bucket costs a window partition and a summary row whatever it holds,
+    so a few megabytes are not spread over hundreds of near-empty buckets on a
+    large cluster.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(MIN_BUCKETS, min(cores, -(-size_bytes // SMALL_BYTES_PER_BUCKET)))
+
 
 def estimated_size(df: DataFrame) -> int | None:
     """Catalyst's size estimate of ``df`` in bytes, or None when unknown."""
@@ -86,14 +100,15 @@ def choose_cut_points(
 ) -> list[int]:
     """Cut points for a sweep over ``positions`` derived from ``source``.
 
-    The bucket count defaults to ``default_bucket_count`` for the source's
-    estimated size.  A small source gets equal-width cut points without a
-    pass over the data; any other gets quantile cut points.
+    A small source gets equal-width cut points without a pass over the data,
+    ``small_input_bucket_count`` of them by default; any other gets quantile
+    cut points, ``default_bucket_count`` of them for its estimated size.
     """
     size = estimated_size(source)
-    n = buckets if buckets is not None else default_bucket_count(source.sparkSession, size)
     if size is not None and size <= SMALL_INPUT_BYTES:
+        n = buckets if buckets is not None else small_input_bucket_count(source.sparkSession, size)
         return equal_width_cut_points(n)
+    n = buckets if buckets is not None else default_bucket_count(source.sparkSession, size)
     return quantile_cut_points(positions, column, n)
 
 
