@@ -7,6 +7,8 @@ on four ``BIGINT`` limbs (see ``ipcover.functions.ipv6``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,26 +94,39 @@ def invalid_scans(scans: DataFrame) -> DataFrame:
     return scans.where(~_scan_valid())
 
 
-def expand_ranges6(scans: DataFrame, id_col: str = "scan_id", max_rows: int | None = None) -> DataFrame:
+def expand_ranges6(
+    scans: DataFrame,
+    id_col: str = "scan_id",
+    max_rows: int | None = None,
+    on_left_out: Callable[[int], None] | None = None,
+) -> DataFrame:
     """One row per address ``start + i * step`` up to ``start + span``, as text.
 
     Offsets are expanded in chunks (see ``expand_offsets``) and added to the
-    start with a carry across limbs, wrapping at 2**128.
+    start with a carry across limbs, wrapping at 2**128.  ``on_left_out``
+    receives the number of invalid rows, counted in the same pass as the
+    ``max_rows`` check.
     """
-    valid = scans.where(_scan_valid()).select(
+    ok = _scan_valid()
+    # Exact integer division: a 64-bit span does not fit a double exactly.
+    reached = F.floor(F.col("span").cast("decimal(20,0)") / F.col("step").cast("decimal(20,0)")).cast("long") + 1
+    valid = scans.where(ok).select(
         id_col,
         *GROUPS,
         F.col("step").cast("long").alias("_step"),
-        # Exact integer division: a 64-bit span does not fit a double exactly.
-        (F.floor(F.col("span").cast("decimal(20,0)") / F.col("step").cast("decimal(20,0)")).cast("long") + 1).alias("_reached"),
+        reached.alias("_reached"),
     )
     spread = True
-    if max_rows is not None:
-        stats = valid.agg(F.sum("_reached"), F.max("_reached")).first()
-        total = stats[0] or 0
-        if total > max_rows:
+    if max_rows is not None or on_left_out is not None:
+        stats = scans.agg(
+            F.count(F.when(~ok, 1)), F.sum(F.when(ok, reached)), F.max(F.when(ok, reached))
+        ).first()
+        if on_left_out is not None:
+            on_left_out(stats[0])
+        total = stats[1] or 0
+        if max_rows is not None and total > max_rows:
             raise RowLimitExceeded(f"expansion would emit {total} rows, over the limit of {max_rows}")
-        spread = (stats[1] or 0) > EXPAND_CHUNK
+        spread = (stats[2] or 0) > EXPAND_CHUNK
     expanded = expand_offsets(valid, F.col("_reached"), [id_col], spread=spread)
     offset = F.col("_i") * F.col("_step")
     moved = v6.add_limbs(v6.limbs_from_groups(GROUPS), v6.long_addend(offset))

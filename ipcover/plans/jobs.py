@@ -266,12 +266,13 @@ def range_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expand_ranges4(spark: SparkSession, tables_dir: str, max_rows: int | None = DEFAULT_EXPANSION_LIMIT) -> DataFrame:
     """Every address reached by the valid stepped ranges of ``scan_plans``.
 
-    Rows left out (reversed, or a null or non-positive step) are counted and
-    the count printed.
+    Rows left out (reversed, or a null or non-positive step) are counted in
+    the same pass as the row-limit check and the count printed.
     """
     plans = table(spark, tables_dir, "scan_plans")
-    print(f"stepped ranges left out: {ranges.invalid_stepped_ranges(plans).count()}")
-    return ranges.expand_ranges(plans, max_rows=max_rows)
+    return ranges.expand_ranges(
+        plans, max_rows=max_rows, on_left_out=lambda n: print(f"stepped ranges left out: {n}")
+    )
 
 
 def sample_addresses(spark: SparkSession, tables_dir: str, k: int = 1, seed: int = 0) -> DataFrame:
@@ -392,11 +393,13 @@ def expand_ranges6(spark: SparkSession, tables_dir: str, max_rows: int | None =
     """Every address reached by the valid stepped ranges of ``v6_scans``.
 
     Rows left out (an invalid group, a null or negative span, a null or
-    non-positive step) are counted and the count printed.
+    non-positive step) are counted in the same pass as the row-limit check and
+    the count printed.
     """
     scans = table(spark, tables_dir, "v6_scans")
-    print(f"stepped IPv6 ranges left out: {ipv6.invalid_scans(scans).count()}")
-    return ipv6.expand_ranges6(scans, max_rows=max_rows)
+    return ipv6.expand_ranges6(
+        scans, max_rows=max_rows, on_left_out=lambda n: print(f"stepped IPv6 ranges left out: {n}")
+    )
 
 
 def sort_addresses6(spark: SparkSession, tables_dir: str) -> DataFrame:
