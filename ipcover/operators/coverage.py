@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ipcover.functions.ipv4 import SPACE, format_ipv4
 from ipcover.operators.sweep import (
+    GROUP,
     choose_cut_points,
     prefix_sum_at,
     quantile_cut_points,
@@ -117,8 +118,9 @@ class CoveragePlan:
         again.
         """
         sw = sweep(self.deltas(), self.cuts, self.keys, keep_bucket=True)
+        carried = [GROUP, "_bucket"] if self.keys else ["_bucket"]
         changes = sw.where(F.col("prev_depth").isNull() | (label != prev_label)).select(
-            *self.keys, "_bucket", "pos", F.col("depth").alias("run_depth"), F.lit(0).cast("long").alias("delta")
+            *self.keys, *carried, "pos", F.col("depth").alias("run_depth"), F.lit(0).cast("long").alias("delta")
         )
         nxt = sweep(changes, self.cuts, self.keys)
         return nxt.where(F.col("next_pos").isNotNull()).select(

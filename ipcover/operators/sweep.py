@@ -42,6 +42,9 @@ KLL_MAX_SIZE = 16_384
 # Input bytes per sweep bucket when the input size is known.
 BYTES_PER_BUCKET = 4 << 20
 
+# Column holding the struct of a keyed sweep's key columns.
+GROUP = "_group"
+
 
 def default_bucket_count(spark: SparkSession, size_bytes: int | None = None) -> int:
     """Number of sweep buckets, within ``MIN_BUCKETS .. MAX_BUCKETS``.
@@ -185,24 +188,24 @@ def with_bucket(df: DataFrame, pos: str, cuts: Sequence[int], name: str = "_buck
     return out
 
 
-def _key_names(keys: Sequence[str]) -> list[str]:
-    return [f"_key{i}" for i in range(len(keys))]
-
+def _join_summary(df: DataFrame, summary: DataFrame, keyed: bool) -> DataFrame:
+    """Attach per-bucket summary columns on ``_bucket`` and, if keyed, ``_group``.
 
-def _join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach per-bucket summary columns; keys match null-safely."""
-    renamed = summary
-    for k, alias in zip(keys, _key_names(keys)):
-        renamed = renamed.withColumnRenamed(k, alias)
-    renamed = renamed.withColumnRenamed("_bucket", "_sbucket")
-    if not keys:
+    ``_group`` is one struct of the key columns; struct equality treats null
+    fields as equal, so null keys match, and because both sides are already
+    hash-partitioned by ``_group, _bucket`` a shuffled join of a large summary
+    (many keys) does not move the boundary rows again.
+    """
+    renamed = summary.withColumnRenamed("_bucket", "_sbucket")
+    cond = F.col("_bucket") == F.col("_sbucket")
+    if keyed:
+        renamed = renamed.withColumnRenamed(GROUP, "_sgroup")
+        cond = cond & (F.col(GROUP) == F.col("_sgroup"))
+    else:
         # At most one summary row per bucket, a bound fixed by the cut points.
         renamed = F.broadcast(renamed)
-    cond = F.col("_bucket") == F.col("_sbucket")
-    for k, alias in zip(keys, _key_names(keys)):
-        cond = cond & F.col(k).eqNullSafe(F.col(alias))
     joined = df.join(renamed, cond, "inner")
-    return joined.drop("_sbucket", *_key_names(keys))
+    return joined.drop("_sbucket", *(["_sgroup"] if keyed else []))
 
 
 def sweep(
@@ -224,28 +227,37 @@ def sweep(
 
     Ranks and neighbours are taken over the whole key, not per bucket.
 
-    With ``keep_bucket`` the output keeps ``_bucket``.  An input that already
-    has ``_bucket`` (the output of an earlier sweep with the same cuts) keeps
-    it, so Spark sees the data is already partitioned and sorted by bucket and
-    the sweep needs no new shuffle or sort.
+    With ``keep_bucket`` the output keeps ``_bucket`` (and ``_group``, the
+    struct of the keys, when there are keys).  An input that already has
+    them (the output of an earlier sweep with the same cuts and keys) keeps
+    them, so Spark sees the data is already partitioned and sorted by bucket
+    and the sweep needs no new shuffle or sort.
     """
     keys = list(keys)
+    keyed = bool(keys)
+    part = [GROUP] if keyed else []
     if "_bucket" in deltas.columns:
         data = deltas
+        if keyed and GROUP not in data.columns:
+            data = data.withColumn(GROUP, F.struct(*keys))
     else:
-        # One shuffle by bucket serves the summary and the window alike.
-        data = with_bucket(deltas, "pos", cuts).repartition(*keys, "_bucket")
-
-    summary = data.groupBy(*keys, "_bucket").agg(
+        # One shuffle by key group and bucket serves the summary, the window
+        # and the summary join alike.
+        data = with_bucket(deltas, "pos", cuts)
+        if keyed:
+            data = data.withColumn(GROUP, F.struct(*keys))
+        data = data.repartition(*part, "_bucket")
+
+    summary = data.groupBy(*part, "_bucket").agg(
         F.sum("delta").alias("_b_sum"),
         F.count(F.lit(1)).alias("_b_rows"),
         F.min("pos").alias("_b_first"),
         F.min_by("delta", "pos").alias("_b_first_delta"),
     )
-    ws = (Window.partitionBy(*keys) if keys else Window).orderBy("_bucket")
+    ws = (Window.partitionBy(*part) if keyed else Window).orderBy("_bucket")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
-        *keys,
+        *part,
         "_bucket",
         F.coalesce(F.sum("_b_sum").over(before), F.lit(0)).alias("_carry"),
         F.coalesce(F.sum("_b_rows").over(before), F.lit(0)).alias("_rows_before"),
@@ -253,20 +265,22 @@ def sweep(
         F.lead("_b_first_delta").over(ws).alias("_next_first_delta"),
     )
 
-    w = Window.partitionBy(*keys, "_bucket").orderBy("pos")
+    w = Window.partitionBy(*part, "_bucket").orderBy("pos")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    passthrough = [c for c in deltas.columns if c != "_bucket"]
+    passthrough = [c for c in deltas.columns if c not in ("_bucket", GROUP)]
     local = data.select(
         *passthrough,
+        *part,
         "_bucket",
         F.sum("delta").over(running).alias("_local_depth"),
         F.row_number().over(w).alias("_local_rank"),
         F.lead("pos").over(w).alias("_lead_pos"),
         F.lead("delta").over(w).alias("_lead_delta"),
     )
-    joined = _join_summary(local, summary, keys)
+    joined = _join_summary(local, summary, keyed)
     out = joined.select(
         *passthrough,
+        *part,
         "_bucket",
         (F.col("_carry") + F.col("_local_depth")).alias("depth"),
         (F.col("_rows_before") + F.col("_local_rank")).alias("boundary_no"),
@@ -275,7 +289,7 @@ def sweep(
     )
     return out.select(
         *passthrough,
-        *(["_bucket"] if keep_bucket else []),
+        *([*part, "_bucket"] if keep_bucket else []),
         "depth",
         F.when(F.col("boundary_no") > 1, F.col("depth") - F.col("delta")).alias("prev_depth"),
         "next_pos",
@@ -305,5 +319,5 @@ def prefix_sum_at(
         Window.unboundedPreceding, Window.currentRow
     )
     local = data.select(*rows.columns, "_bucket", F.sum("delta").over(w).alias("_local"))
-    joined = _join_summary(local, summary, [])
+    joined = _join_summary(local, summary, False)
     return joined.select(*rows.columns, (F.col("_carry") + F.col("_local")).alias("running"))
