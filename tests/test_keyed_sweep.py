@@ -4,6 +4,8 @@ to broadcast."""
 
 import random
 
+from pyspark.sql import functions as F
+
 from ipcover.operators import coverage as C
 
 
@@ -57,3 +59,34 @@ def test_summary_join_keeps_boundary_partitioning(spark, capsys):
     assert moved == []
     got = sorted(((r["owner_as"], r["lo"], r["hi"]) for r in got), key=lambda r: (r[0] is None, r[0] or "", r[1]))
     assert got == brute_force_exclusive(rows)
+
+
+def brute_force_merged(rows):
+    """Per key, maximal runs of addresses covered at least once."""
+    out = []
+    for key in {k for k, _, _ in rows}:
+        covered = sorted({a for k, lo, hi in rows if k == key and lo <= hi for a in range(lo, hi + 1)})
+        start = prev = None
+        for a in covered:
+            if start is None:
+                start = prev = a
+            elif a == prev + 1:
+                prev = a
+            else:
+                out.append((key, start, prev))
+                start = prev = a
+        if start is not None:
+            out.append((key, start, prev))
+    return sorted(out, key=lambda r: (r[0] is None, r[0] or "", r[1]))
+
+
+def test_keyed_runs_reuse_first_sweep_buckets(spark):
+    rows = keyed_rows(300, seed=8)
+    df = spark.createDataFrame(rows, "owner_as string, lo long, hi long")
+    plan = C.CoveragePlan(df, ["owner_as"], buckets=8)
+    runs = plan.runs(F.col("depth") > 0, F.col("prev_depth") > 0).where(F.col("depth") > 0)
+    got = sorted(
+        ((r["owner_as"], r["lo"], r["hi"]) for r in runs.collect()),
+        key=lambda r: (r[0] is None, r[0] or "", r[1]),
+    )
+    assert got == brute_force_merged(rows)
