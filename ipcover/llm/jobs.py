@@ -6,10 +6,22 @@ Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ipcover.llm import fingerprints, sharding, url_filter
+from ipcover.llm import (
+    fingerprints,
+    language,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    segmentation,
+    sharding,
+    url_filter,
+    vectors,
+)
 
 # Host, path and verdict of the URL rules: allow and block by site and language section.
 URL_RULES = [
@@ -22,6 +34,8 @@ URL_RULES = [
 
 SHARDS = 8
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of the folder."""
@@ -57,3 +71,44 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def piece_model_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def sampled_segmentations(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Distinct random segmentations of every document into vocabulary pieces."""
+    return segmentation.encode_samples(table(spark, tables_dir, "documents"), model_file or piece_model_file())
+
+
+def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that repeat an earlier document or itself."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of nearly equal embeddings with the same label."""
+    return vectors.link_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = language.held_out(F.col("doc_id"))
+    prototypes = language.learn_prototypes(docs.where(~held_out))
+    predicted = language.predict_language(docs.select("doc_id", "text"), prototypes)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their word shingles."""
+    return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampling probability and draw of every document for the target mixture."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
+    return mixing.sampling_plan(docs).drop("text")
