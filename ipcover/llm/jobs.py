@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipcover.llm import (
@@ -17,6 +17,7 @@ from ipcover.llm import (
     line_dedup,
     mixing,
     near_duplicates,
+    personal_data,
     segmentation,
     sharding,
     url_filter,
@@ -112,3 +113,19 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling probability and draw of every document for the target mixture."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
     return mixing.sampling_plan(docs).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts per kind, spans and a digest of the pattern spans."""
+    found = personal_data.find_personal_data(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    patterns = F.filter("spans", lambda s: s["kind"] < len(personal_data.PATTERNS))
+
+    def count(kind: int, name: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+
+    return found.select(
+        "doc_id",
+        *(count(i, name) for i, name in enumerate(personal_data.PATTERNS)),
+        F.sha2(personal_data.span_list(patterns), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
