@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipcover.functions.ipv4 import (
@@ -109,3 +109,16 @@ def sort_addresses(df: DataFrame, ip_col: str, id_col: str) -> DataFrame:
     """``pos, id, ip`` in ascending numeric address order, ties by id."""
     positioned = with_global_position(df.select(id_col, ip_col), [F.col(ip_col), F.col(id_col)], tiebreak=False)
     return positioned.select("pos", id_col, ip_col)
+
+
+def between(df: DataFrame, column: str, low: Column | None, high: Column | None) -> DataFrame:
+    """Rows whose address key lies between two bounds, both inclusive; a bound of None does not limit.
+
+    Works on numeric IPv4 keys and on 16-byte IPv6 keys, both of which Spark
+    compares by unsigned value.
+    """
+    if low is not None:
+        df = df.where(F.col(column) >= low)
+    if high is not None:
+        df = df.where(F.col(column) <= high)
+    return df

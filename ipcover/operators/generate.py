@@ -61,8 +61,8 @@ def generate_ranges(
 
 def generate_addresses(spark: SparkSession, n: int, seed: int = 0) -> DataFrame:
     """``n`` uniform random IPv4 addresses ``id, ip``."""
-    if n <= 0:
-        raise ValueError(f"n must be positive, got {n}")
+    if n < 0:
+        raise ValueError(f"n must not be negative, got {n}")
     return spark.range(0, n).select("id", _uniform(SPACE, F.col("id"), seed, 3).alias("ip"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ipcover.functions import ipv6 as v6
 from ipcover.operators.ordering import with_global_position
-from ipcover.operators.ranges import EXPAND_CHUNK, RowLimitExceeded, expand_offsets
+from ipcover.operators.ranges import count_expansion, expand_offsets, expansion_tasks
 
 GROUPS = [f"g{i}" for i in range(1, 9)]
 
@@ -105,7 +105,7 @@ def expand_ranges6(
     Offsets are expanded in chunks (see ``expand_offsets``) and added to the
     start with a carry across limbs, wrapping at 2**128.  ``on_left_out``
     receives the number of invalid rows, counted in the same pass as the
-    ``max_rows`` check.
+    output size, which ``max_rows`` may limit.
     """
     ok = _scan_valid()
     # Exact integer division: a 64-bit span does not fit a double exactly.
@@ -116,18 +116,8 @@ def expand_ranges6(
         F.col("step").cast("long").alias("_step"),
         reached.alias("_reached"),
     )
-    spread = True
-    if max_rows is not None or on_left_out is not None:
-        stats = scans.agg(
-            F.count(F.when(~ok, 1)), F.sum(F.when(ok, reached)), F.max(F.when(ok, reached))
-        ).first()
-        if on_left_out is not None:
-            on_left_out(stats[0])
-        total = stats[1] or 0
-        if max_rows is not None and total > max_rows:
-            raise RowLimitExceeded(f"expansion would emit {total} rows, over the limit of {max_rows}")
-        spread = (stats[2] or 0) > EXPAND_CHUNK
-    expanded = expand_offsets(valid, F.col("_reached"), [id_col], spread=spread)
+    total = count_expansion(scans, ok, reached, max_rows, on_left_out)
+    expanded = expand_offsets(valid, F.col("_reached"), [id_col], expansion_tasks(scans, total))
     offset = F.col("_i") * F.col("_step")
     moved = v6.add_limbs(v6.limbs_from_groups(GROUPS), v6.long_addend(offset))
     return expanded.select(id_col, v6.text_from_limbs(moved).alias("addr"))

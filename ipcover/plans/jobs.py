@@ -22,18 +22,17 @@ Tables:
 from __future__ import annotations
 
 import math
+from ipaddress import IPv4Address, IPv6Address
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ipcover.config import fresh_dir, reliable_checkpoint
 from ipcover.functions.ipv4 import format_ipv4
+from ipcover.functions.ipv6 import text_from_key
 from ipcover.operators import addresses, coverage, generate, ipv6, ranges
 from ipcover.sources import jdbc, memory, search, text
 
-# Row limit of the expansion jobs unless the caller sets one.
-DEFAULT_EXPANSION_LIMIT = 1 << 31
-
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table of the folder."""
@@ -72,6 +71,15 @@ def exclusive_ranges_from_memory(spark: SparkSession, tables_dir: str, show: int
     return coverage.numeric_to_text(numeric)
 
 
+def exclusive_ranges_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2026-12-01 00:00:00+00:00") -> DataFrame:
+    """Exclusive ranges of the rows loaded up to ``as_of``, that moment included.
+
+    Replays the result as it stood after a past load.
+    """
+    loaded = _ranges(spark, tables_dir).where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp"))
+    return coverage.exclusive_ranges(loaded)
+
+
 def exclusive_ranges_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exclusive ranges computed separately per ``owner_as`` (null is one owner)."""
     return coverage.exclusive_ranges(_ranges(spark, tables_dir), keys=["owner_as"])
@@ -220,12 +228,18 @@ def filter_valid_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges.filter_valid_ranges(_ranges(spark, tables_dir))
 
 
-def check_ranges(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
-    """Report of reversed rows; with ``fail`` the job fails when there are any."""
-    df = _ranges(spark, tables_dir)
-    if fail:
-        ranges.check_ranges(df)
-    return ranges.reversed_ranges(df)
+def check_ranges(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """The report of one strict run over ``addr_ranges``: every reversed row, or none.
+
+    A run that finds any fails after storing the report; this job is for
+    reading it, so it catches that failure.
+    """
+    report_path = report_path or fresh_dir(spark, "reversed-ranges")
+    try:
+        ranges.check_ranges(_ranges(spark, tables_dir), report_path, keep=["range_id"])
+    except ranges.InvalidRanges as failure:
+        print(failure)
+    return spark.read.parquet(report_path)
 
 
 def export_ipv4(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +277,7 @@ def range_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges.range_extents(table(spark, tables_dir, "scan_plans"))
 
 
-def expand_ranges4(spark: SparkSession, tables_dir: str, max_rows: int | None = DEFAULT_EXPANSION_LIMIT) -> DataFrame:
+def expand_ranges4(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> DataFrame:
     """Every address reached by the valid stepped ranges of ``scan_plans``.
 
     Rows left out (reversed, or a null or non-positive step) are counted in
@@ -306,7 +320,7 @@ def generate_addresses(spark: SparkSession, tables_dir: str, n: int | None = Non
     """Uniform random IPv4 addresses, as many as ``host_addrs`` holds unless ``n`` is given."""
     if n is None:
         n = table(spark, tables_dir, "host_addrs").count()
-    return generate.generate_addresses(spark, max(1, n), seed=seed)
+    return generate.generate_addresses(spark, n, seed=seed)
 
 
 # IPv4 address tables.
@@ -330,14 +344,14 @@ def renumber_ipv4(spark: SparkSession, tables_dir: str, offset: int = 1) -> Data
     return addresses.renumber_ipv4(_hosts(spark, tables_dir), "ip", offset, ["host_id"])
 
 
-def cidr4_to_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cidr4_to_ranges(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Valid ``net_blocks`` as ranges with numeric and dotted ends.
 
-    The count of malformed blocks (null address or a length outside 0-32) is
-    printed.
+    Malformed blocks (null address or a length outside 0-32) are written to
+    ``rejects_path``.
     """
     blocks = table(spark, tables_dir, "net_blocks")
-    print(f"malformed CIDR blocks: {addresses.malformed_cidr4(blocks).count()}")
+    addresses.malformed_cidr4(blocks).write.parquet(rejects_path or fresh_dir(spark, "cidr4-rejects"))
     out = addresses.cidr4_to_ranges(blocks, keep=["block_id", "owner_as"])
     return out.select(
         "block_id", "owner_as", "lo", "hi",
@@ -350,6 +364,14 @@ def sort_addresses4(spark: SparkSession, tables_dir: str) -> DataFrame:
     return addresses.sort_addresses(_hosts(spark, tables_dir), "ip", "host_id")
 
 
+def filter_addresses4(
+    spark: SparkSession, tables_dir: str, low: str | None = "9.0.0.0", high: str | None = "128.0.0.0"
+) -> DataFrame:
+    """Valid host addresses from ``low`` to ``high`` by numeric value."""
+    first, last = (None if bound is None else F.lit(int(IPv4Address(bound))) for bound in (low, high))
+    return addresses.between(_hosts(spark, tables_dir), "ip", first, last).select("host_id", "ip")
+
+
 # IPv6 address tables.
 
 
@@ -374,13 +396,10 @@ def renumber_ipv6(spark: SparkSession, tables_dir: str, offset: int = 1) -> Data
     return ipv6.renumber_ipv6(table(spark, tables_dir, "v6_blocks"), "block_id", offset)
 
 
-def cidr6_to_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First and last address of the valid ``v6_blocks``.
-
-    The count of malformed blocks is printed.
-    """
+def cidr6_to_ranges(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """First and last address of the valid ``v6_blocks``; malformed blocks go to ``rejects_path``."""
     blocks = table(spark, tables_dir, "v6_blocks")
-    print(f"malformed IPv6 blocks: {ipv6.malformed_cidr6(blocks).count()}")
+    ipv6.malformed_cidr6(blocks).write.parquet(rejects_path or fresh_dir(spark, "cidr6-rejects"))
     return ipv6.cidr6_to_ranges(blocks)
 
 
@@ -389,7 +408,7 @@ def prefix6_to_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ipv6.prefix6_to_ranges(table(spark, tables_dir, "v6_prefixes"))
 
 
-def expand_ranges6(spark: SparkSession, tables_dir: str, max_rows: int | None = DEFAULT_EXPANSION_LIMIT) -> DataFrame:
+def expand_ranges6(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> DataFrame:
     """Every address reached by the valid stepped ranges of ``v6_scans``.
 
     Rows left out (an invalid group, a null or negative span, a null or
@@ -467,3 +486,15 @@ def export_ranges_csv(spark: SparkSession, tables_dir: str, path: str | None = N
     out = path or fresh_dir(spark, "ranges-csv")
     text.write_range_csv(_ranges(spark, tables_dir), out)
     return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+def filter_addresses6(
+    spark: SparkSession,
+    tables_dir: str,
+    low: str | None = "2001:db8:8000::",
+    high: str | None = "2fff:ffff:ffff:ffff:ffff:ffff:ffff:ffff",
+) -> DataFrame:
+    """Valid addresses of ``v6_blocks`` from ``low`` to ``high`` by 128-bit value."""
+    first, last = (None if bound is None else F.lit(IPv6Address(bound).packed) for bound in (low, high))
+    keyed = ipv6.ingest_groups(table(spark, tables_dir, "v6_blocks"), "block_id").where(F.col("ip").isNotNull())
+    return addresses.between(keyed, "ip", first, last).select("block_id", text_from_key("ip").alias("addr"))

@@ -52,6 +52,12 @@ SELECT {_dotted("lo")} AS range_begin, {_dotted("hi")} AS range_end
 FROM s WHERE depth = 1 AND hi IS NOT NULL
 """
 
+EXCLUSIVE_RANGES_AS_OF = f"""
+WITH {_sweep("SELECT lo, hi FROM addr_ranges WHERE loaded_at <= TIMESTAMP '2026-12-01 00:00:00'")}
+SELECT {_dotted("lo")} AS range_begin, {_dotted("hi")} AS range_end
+FROM s WHERE depth = 1 AND hi IS NOT NULL
+"""
+
 EXCLUSIVE_RANGES_NUMERIC = f"""
 WITH {_sweep("SELECT lo, hi FROM addr_ranges")}
 SELECT lo, hi FROM s WHERE depth = 1 AND hi IS NOT NULL
@@ -246,6 +252,12 @@ WITH h AS (SELECT host_id, {_parsed("addr")} AS ip FROM host_addrs)
 SELECT ROW_NUMBER() OVER (ORDER BY ip, host_id) AS pos, host_id, ip FROM h WHERE ip IS NOT NULL
 """
 
+# From 9.0.0.0 to 128.0.0.0.
+FILTER_ADDRESSES4 = f"""
+WITH h AS (SELECT host_id, {_parsed("addr")} AS ip FROM host_addrs)
+SELECT host_id, ip FROM h WHERE ip BETWEEN 150994944 AND 2147483648
+"""
+
 REJECT_MALFORMED_RANGES = f"""
 WITH p AS (SELECT ipfr, ipto, {_parsed("ipfr")} IS NULL AS bad_start, {_parsed("ipto")} IS NULL AS bad_end FROM range_feed)
 SELECT ipfr, ipto, bad_start, bad_end FROM p WHERE bad_start OR bad_end
@@ -304,6 +316,12 @@ SELECT ROW_NUMBER() OVER (ORDER BY {_V6_VALUE}, block_id) AS pos, block_id, {_V6
 FROM v6_blocks WHERE {_V6_VALID}
 """
 
+# From 2001:db8:8000:: to the last address under 2fff::/16.
+FILTER_ADDRESSES6 = f"""
+SELECT block_id, {_V6_TEXT} AS addr FROM v6_blocks
+WHERE {_V6_VALID} AND g1 <= 12287 AND (g1, g2, g3) >= (8193, 3512, 32768)
+"""
+
 _V6_SCAN_VALID = f"{_V6_VALID} AND span >= 0 AND step >= 1"
 
 EXPAND_RANGES6 = f"""

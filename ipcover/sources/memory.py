@@ -11,7 +11,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ipcover.operators.ranges import require_valid_ranges
+from ipcover.config import fresh_dir
+from ipcover.operators.ranges import check_ranges
 
 PAIR_SCHEMA = "lo long, hi long"
 
@@ -19,11 +20,10 @@ PAIR_SCHEMA = "lo long, hi long"
 def from_pairs(spark: SparkSession, pairs: Iterable[tuple[int, int]] | DataFrame) -> DataFrame:
     """A ``lo, hi`` range table from Python pairs or an existing DataFrame.
 
-    The check runs inside the job, as a filter that raises on the first
-    reversed pair, so it covers every row however the table is used later.
+    Fails on a reversed pair or a null end before anything uses the table.
     """
     if isinstance(pairs, DataFrame):
         table = pairs.select("lo", "hi")
     else:
         table = spark.createDataFrame(list(pairs), PAIR_SCHEMA)
-    return require_valid_ranges(table)
+    return check_ranges(table, fresh_dir(spark, "reversed-pairs"))

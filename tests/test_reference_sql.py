@@ -14,7 +14,7 @@ from ipcover.plans import reference_sql as R
 
 CASES = [
     "exclusive_ranges", "exclusive_ranges_by_owner", "exclusive_ranges_by_network",
-    "exclusive_ranges_by_load_day",
+    "exclusive_ranges_by_load_day", "exclusive_ranges_as_of", "filter_addresses4", "filter_addresses6",
     "exclusive_coverage_by_owner", "exclusive_ranges_from_cidr4", "merge_covered_ranges",
     "overlap_segments", "depth_histogram", "address_coverage_depth", "range_boundaries",
     "boundary_counts", "boundary_rank", "running_depth", "next_boundary", "neighbour_depths",

@@ -17,21 +17,11 @@ _GROUPS_OK = " AND ".join(f"g{i} IS NOT NULL AND g{i} BETWEEN 0 AND 65535" for i
 
 # Job name, the printed label, and SQL counting the rows the job must report.
 CASES = [
-    (
-        "cidr4_to_ranges",
-        "malformed CIDR blocks",
-        "SELECT count(*) FROM net_blocks WHERE ip IS NULL OR prefix_len IS NULL OR prefix_len NOT BETWEEN 0 AND 32",
-    ),
     (
         "expand_ranges4",
         "stepped ranges left out",
         "SELECT count(*) FROM scan_plans WHERE NOT coalesce(lo <= hi AND step >= 1, false)",
     ),
-    (
-        "cidr6_to_ranges",
-        "malformed IPv6 blocks",
-        f"SELECT count(*) FROM v6_blocks WHERE NOT coalesce({_GROUPS_OK} AND prefix_len BETWEEN 0 AND 128, false)",
-    ),
     (
         "expand_ranges6",
         "stepped IPv6 ranges left out",
@@ -39,6 +29,18 @@ CASES = [
     ),
 ]
 
+# Job name and SQL counting the rows the job must write to its rejects table.
+REJECTS = [
+    (
+        "cidr4_to_ranges",
+        "SELECT count(*) FROM net_blocks WHERE ip IS NULL OR prefix_len IS NULL OR prefix_len NOT BETWEEN 0 AND 32",
+    ),
+    (
+        "cidr6_to_ranges",
+        f"SELECT count(*) FROM v6_blocks WHERE NOT coalesce({_GROUPS_OK} AND prefix_len BETWEEN 0 AND 128, false)",
+    ),
+]
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables(request, data_dir):
@@ -63,6 +65,13 @@ def test_left_out_rows_are_reported(spark, tables, capsys, name, label, sql):
     assert _printed(capsys.readouterr().out, label) == con.sql(sql).fetchall()[0][0]
 
 
+@pytest.mark.parametrize("name,sql", REJECTS, ids=[c[0] for c in REJECTS])
+def test_malformed_blocks_are_written(spark, tables, scratch, name, sql):
+    folder, con = tables
+    getattr(jobs, name)(spark, folder, rejects_path=f"{scratch}/rejects")
+    assert spark.read.parquet(f"{scratch}/rejects").count() == con.sql(sql).fetchall()[0][0]
+
+
 def test_landing_counts_add_up(spark, tables, capsys):
     folder, con = tables
     jobs.load_range_feed(spark, folder)

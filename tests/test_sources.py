@@ -126,6 +126,41 @@ def test_split_predicates_cover_everything():
     assert preds == ['"ipFr" < \'3\'', '"ipFr" >= \'3\' AND "ipFr" < \'7\'', '"ipFr" >= \'7\'', '"ipFr" IS NULL']
 
 
+def test_text_bounds_divide_every_first_octet():
+    for splits in (1, 2, 32, 256, 1000):
+        bounds = jdbc.text_bounds(splits)
+        assert bounds == sorted(set(bounds)) and min(splits, 256) - 1 <= len(bounds) <= 256
+    # Each text falls between exactly two neighbouring bounds, so into one read.
+    bounds = ["", *jdbc.text_bounds(32), "\U0010ffff"]
+    parts = [sum(low <= f"{i}.0.0.0" < high for i in range(256)) for low, high in zip(bounds, bounds[1:])]
+    assert sum(parts) == 256 and max(parts) <= 9
+
+
+def test_replace_refuses_databases_that_would_drop_the_table(spark):
+    assert jdbc.truncates(spark, "jdbc:derby:memory:x")
+    ranges = spark.createDataFrame([(1, 2)], "lo long, hi long")
+    with pytest.raises(ValueError, match="would drop the table"):
+        jdbc.write_text_ranges(ranges, "jdbc:redshift://nowhere/db", "ranges", mode="replace")
+
+
+def test_landing_an_empty_table(spark, scratch):
+    landing = text.land_text_ranges(spark.createDataFrame([], "ipfr string, ipto string"), f"{scratch}/none")
+    assert landing.landed(spark).count() == 0 and landing.quarantined(spark).count() == 0
+    assert tuple(landing.counts(spark).first()) == (0, 0, 0)
+
+
+def test_readers_keep_the_last_complete_result(spark, scratch):
+    paths = StreamPaths(f"{scratch}/in", f"{scratch}/state", f"{scratch}/out", f"{scratch}/bad")
+    with pytest.raises(FileNotFoundError):
+        read_result(spark, paths)
+    for batch in (2, 10):
+        spark.range(batch).write.parquet(f"{paths.result}/batch={batch}")
+    # A batch whose write was cut off has files but no mark.
+    os.makedirs(f"{paths.result}/batch=11")
+    open(f"{paths.result}/batch=11/part-0.parquet", "w").close()
+    assert read_result(spark, paths).count() == 10
+
+
 def test_list_stored_ranges(spark):
     rows = [("9.0.0.0", "9.0.0.1"), ("10.0.0.0", "10.0.0.1"), (None, "1.1.1.1"), ("10.0.0.0", None), ("10.0.0.0", "10.0.0.1"), (" 1.0.0.0", "x")]
     df = spark.createDataFrame(rows, "ipfr string, ipto string")
