@@ -19,8 +19,7 @@ Only the summary, at most one row per bucket and key, is ever ordered as a
 whole.  The bucket of a position is a native expression (a balanced ``CASE``
 tree for short cut lists, a fixed-step binary search in one array literal for
 long ones), so the plan stays inside whole-stage code generation.  Cut points
-come from a KLL sketch in one pass, or, for inputs small enough that balance
-does not matter, are equal-width and need no pass at all.
+come from a KLL sketch in one pass.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 
 # Bounds on the number of sweep buckets chosen by default.
 MIN_BUCKETS = 8
-MAX_BUCKETS = 1024
+MAX_BUCKETS = 8192
 
 # Size range of the KLL sketch that picks cut points; larger is more exact.
 KLL_MIN_SIZE = 200
@@ -63,25 +62,6 @@ def default_bucket_count(spark: SparkSession, size_bytes: int | None = None) ->
     return max(MIN_BUCKETS, min(MAX_BUCKETS, count))
 
 
-# Inputs whose estimated size is at most this skip the cut-point pass and use
-# equal-width buckets: at that size balance does not matter.
-SMALL_INPUT_BYTES = 16 << 20
-
-# Input bytes per bucket for those small inputs.
-SMALL_BYTES_PER_BUCKET = 1 << 20
-
-
-def small_input_bucket_count(spark: SparkSession, size_bytes: int) -> int:
-    """Buckets for a small input: about one per MB, at least ``MIN_BUCKETS``, at most one per core.
-
-    Each bucket costs a window partition and a summary row whatever it holds,
-    so a few megabytes are not spread over hundreds of near-empty buckets on a
-    large cluster.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return max(MIN_BUCKETS, min(cores, -(-size_bytes // SMALL_BYTES_PER_BUCKET)))
-
-
 def estimated_size(df: DataFrame) -> int | None:
     """Catalyst's size estimate of ``df`` in bytes, or None when unknown."""
     try:
@@ -90,28 +70,15 @@ def estimated_size(df: DataFrame) -> int | None:
         return None
 
 
-def equal_width_cut_points(buckets: int, lo: int = 0, hi: int = 1 << 32) -> list[int]:
-    """Cut points splitting ``lo .. hi`` into ``buckets`` equal parts."""
-    if buckets <= 1:
-        return []
-    width = (hi - lo) / buckets
-    return sorted({lo + int(i * width) for i in range(1, buckets)})
-
-
 def choose_cut_points(
     source: DataFrame, positions: DataFrame, column: str, buckets: int | None = None
 ) -> list[int]:
-    """Cut points for a sweep over ``positions`` derived from ``source``.
+    """Quantile cut points for a sweep over ``positions`` derived from ``source``.
 
-    A small source gets equal-width cut points without a pass over the data,
-    ``small_input_bucket_count`` of them by default; any other gets quantile
-    cut points, ``default_bucket_count`` of them for its estimated size.
+    Their number is ``buckets`` or ``default_bucket_count`` for the source's
+    estimated size.  Clustered addresses are balanced at every size.
     """
-    size = estimated_size(source)
-    if size is not None and size <= SMALL_INPUT_BYTES:
-        n = buckets if buckets is not None else small_input_bucket_count(source.sparkSession, size)
-        return equal_width_cut_points(n)
-    n = buckets if buckets is not None else default_bucket_count(source.sparkSession, size)
+    n = buckets if buckets is not None else default_bucket_count(source.sparkSession, estimated_size(source))
     return quantile_cut_points(positions, column, n)
 
 
@@ -245,7 +212,8 @@ def sweep(
         # and the summary join alike.
         data = with_bucket(deltas, "pos", cuts)
         if keyed:
-            data = data.withColumn(GROUP, F.struct(*keys))
+            # Only the struct travels; the keys are taken out of it afterwards.
+            data = data.withColumn(GROUP, F.struct(*keys)).drop(*keys)
         data = data.repartition(*part, "_bucket")
 
     summary = data.groupBy(*part, "_bucket").agg(
@@ -254,7 +222,10 @@ def sweep(
         F.min("pos").alias("_b_first"),
         F.min_by("delta", "pos").alias("_b_first_delta"),
     )
-    ws = (Window.partitionBy(*part) if keyed else Window).orderBy("_bucket")
+    # Buckets rise with their first position.  Ordering by it makes the summary
+    # read the position column always, as the window does, so that both read
+    # one shuffle whatever later steps leave out.
+    ws = (Window.partitionBy(*part) if keyed else Window).orderBy("_b_first")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         *part,
@@ -269,7 +240,7 @@ def sweep(
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     passthrough = [c for c in deltas.columns if c not in ("_bucket", GROUP)]
     local = data.select(
-        *passthrough,
+        *(F.col(c) if c in data.columns else F.col(GROUP).getField(c).alias(c) for c in passthrough),
         *part,
         "_bucket",
         F.sum("delta").over(running).alias("_local_depth"),
@@ -310,8 +281,11 @@ def prefix_sum_at(
     give tied rows zero delta or a tie-breaking column.  Adds ``running``.
     """
     data = with_bucket(rows, "pos", cuts).repartition("_bucket")
-    summary = data.groupBy("_bucket").agg(F.sum("delta").alias("_b_sum"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # Ordered by the first row, for the same reason as in ``sweep``.
+    summary = data.groupBy("_bucket").agg(
+        F.sum("delta").alias("_b_sum"), F.min(F.struct(*order)).alias("_b_first")
+    )
+    before = Window.orderBy("_b_first").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         "_bucket", F.coalesce(F.sum("_b_sum").over(before), F.lit(0)).alias("_carry")
     )
