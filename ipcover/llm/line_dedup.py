@@ -1,190 +1,188 @@
 """Removal of passages that repeat earlier text, by winnowing over line hashes.
 
-A line ends at a line break or after a punctuation mark and a space, so that a
-passage pasted into other text still falls into the same lines.  Each line
-starts a gram: the lines from there on until they hold enough words.  Of every
-few neighbouring grams the smallest hash is selected (winnowing), which
-guarantees that two copies of a long enough passage select the same grams.
+A line ends at a line break or after a word with a punctuation mark, so that a
+passage pasted into other text still falls into the same lines.  Of every few neighbouring lines
+the one with the smallest hash is selected (winnowing), which guarantees that
+two copies of a long enough passage select the same lines.
 
-A selected gram points to its previous place in the same document or else to
+A selected line points to its previous place in the same document or else to
 its first document.  From there the match is extended both ways by comparing
-the two documents' line hashes, and the later run is deleted.  A line is only
-deleted when an equal one stands earlier in the order of document id and
-position, so the first copy of everything stays.
+the two documents' line hashes, and the later run is deleted if it is long
+enough.  A line is only deleted when an equal one stands earlier in the order
+of document id and position, so the first copy of everything stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipcover.config import reliable_checkpoint
+from ipcover.llm.rows import once, saved
 
 # Split points that leave every character in its line.
-LINE_ENDS = r"(?<=\n)|(?<=[.,;:!?|]\s)"
+LINE_ENDS = r"(?<=\s)(?:(?<=\n)|(?<=[.,;:!?|]\S{0,3}\s))"
+WHITE_SPACE = " \n\r\t"
 
-# Fewest words of a repeated run, and neighbouring grams that one is selected from.
-LEAST_WORDS = 16
-WINDOW = 3
+# Fewest bytes of a repeated run (about 20 words), fewest of a selected line,
+# and the number of neighbouring lines that one is selected from.
+LEAST_RUN = 120
+LEAST_LINE = 16
+WINDOW = 4
 
+# A line's code is 48 bits of hash above 16 bits of length.
+LENGTH_BITS = 16
+LONGEST = (1 << LENGTH_BITS) - 1
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+RUNS = "array<struct<first:int,last:int>>"
 
 
 def text_lines(text: Column) -> Column:
     """The text cut into lines; joined again they give the text."""
-    return F.split(F.coalesce(text, F.lit("")), LINE_ENDS)
+    return F.split(text, LINE_ENDS)
 
 
-def _hashed(line: Column) -> Column:
-    """Hash and word count of a line without its outer white space."""
-    bare = F.trim(F.translate(line, "\n\r\t", "   "))
-    words = F.when(bare == "", 0).otherwise(F.length(bare) - F.length(F.translate(bare, " ", "")) + 1)
-    return F.struct(F.xxhash64(bare).alias("hash"), words.alias("words"))
+def line_codes(lines: Column) -> Column:
+    """Hash and length in bytes (at most ``LONGEST``) of every line, without its outer white space."""
 
+    def code(bare: Column) -> Column:
+        length = F.least(F.octet_length(bare), F.lit(LONGEST)).cast("long")
+        return F.shiftleft(F.xxhash64(bare), LENGTH_BITS).bitwiseOR(length)
 
-def _grams(lines: Column, least_words: int) -> Column:
-    """Hash and place of the gram that starts at each line; null hash near the end."""
+    return F.transform(F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE))), code)
 
-    def gram(place: Column) -> Column:
-        grown = F.aggregate(
-            F.slice(lines, place + 1, least_words),
-            F.struct(F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash")),
-            lambda done, line: F.when(done["words"] >= least_words, done).otherwise(
-                F.struct((done["words"] + line["words"]).alias("words"), F.xxhash64(done["hash"], line["hash"]).alias("hash"))
-            ),
-        )
-        hashed = F.when(grown["words"] >= least_words, grown["hash"])
-        return _let(hashed, lambda h: F.when(h.isNotNull(), F.struct(h.alias("hash"), place.alias("place"))))
 
-    return F.transform(F.sequence(F.lit(0), F.size(lines) - 1), gram)
+def _length(code: Column) -> Column:
+    return code.bitwiseAND(F.lit(LONGEST))
 
 
-def _selected(grams: Column, window: int) -> Column:
-    """The smallest gram of every window, once each, in order of hash and place."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(grams) - window + 1, F.lit(1)))
-    minima = F.transform(starts, lambda start: F.array_min(F.slice(grams, start, window)))
-    return F.array_sort(F.array_distinct(F.filter(minima, lambda m: m.isNotNull())))
+def _selected(codes: Column, window: int) -> Column:
+    """Code and place of the smallest line code of every window, in that order.
+
+    Very short lines are common everywhere and never selected.
+    """
+    usable = F.transform(
+        codes, lambda code, i: F.when(_length(code) >= LEAST_LINE, F.struct(code.alias("code"), i.alias("place")))
+    )
+
+    def minima(lines: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(lines) - window + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.array_min(F.slice(lines, start, window)))
+
+    return F.array_sort(F.array_distinct(F.filter(once(usable, minima), lambda m: m.isNotNull())))
 
 
 def _with_previous(selected: Column) -> Column:
-    """Selected grams with the previous place of the same hash in this document."""
+    """Selected lines with the previous place of the same code in this document."""
 
-    def previous(gram: Column, i: Column) -> Column:
+    def previous(line: Column, i: Column) -> Column:
         before = F.get(selected, i - 1)
         return F.struct(
-            gram["hash"].alias("hash"),
-            gram["place"].alias("place"),
-            F.when(before["hash"] == gram["hash"], before["place"]).alias("previous"),
+            line["code"].alias("code"),
+            line["place"].alias("place"),
+            F.when(before["code"] == line["code"], before["place"]).alias("previous"),
         )
 
     return F.transform(selected, previous)
 
 
-def _equal_runs(own: Column, words: Column, other: Column, shift: Column, least_words: int) -> Column:
-    """First and last line of every run of ``own`` that equals ``other`` moved by ``shift``."""
-    start = F.struct(
-        F.array().cast("array<struct<first:int,last:int>>").alias("runs"),
-        F.lit(0).alias("first"),
-        F.lit(0).alias("words"),
-    )
+def _equal_runs(own: Column, other: Column, back: Column, least_run: int) -> Column:
+    """First and last line of every run of ``own`` that equals ``other``, read ``back`` lines earlier."""
+    start = F.struct(F.array().cast(RUNS).alias("runs"), F.lit(0).alias("first"), F.lit(0).cast("long").alias("size"))
 
     def closed(state: Column, place: Column) -> Column:
         run = F.array(F.struct(state["first"].alias("first"), (place - 1).alias("last")))
-        return F.when(state["words"] >= least_words, F.concat(state["runs"], run)).otherwise(state["runs"])
+        return F.when(state["size"] >= least_run, F.concat(state["runs"], run)).otherwise(state["runs"])
 
     def step(state: Column, place: Column) -> Column:
-        at = place + shift
-        same = (at >= 0) & (F.get(own, place) == F.get(other, F.greatest(at, F.lit(0))))
+        code = F.get(own, place)
+        same = (place >= back) & (code == F.get(other, F.greatest(place - back, F.lit(0))))
         return F.when(
             F.coalesce(same, F.lit(False)),
-            F.struct(state["runs"].alias("runs"), state["first"].alias("first"), (state["words"] + F.get(words, place)).alias("words")),
+            F.struct(
+                state["runs"].alias("runs"), state["first"].alias("first"), (state["size"] + _length(code)).alias("size")
+            ),
         ).otherwise(
-            F.struct(closed(state, place).alias("runs"), (place + 1).alias("first"), F.lit(0).alias("words"))
+            F.struct(
+                closed(state, place).alias("runs"), (place + 1).alias("first"), F.lit(0).cast("long").alias("size")
+            )
         )
 
     # The place after the last line never matches and closes the last run.
     return F.aggregate(F.sequence(F.lit(0), F.size(own)), start, step, lambda state: state["runs"])
 
 
-def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, window: int = WINDOW) -> DataFrame:
-    """``doc_id, runs``: runs of lines (first and last, from 0) that repeat earlier text."""
-    hashed = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.transform(text_lines(F.col("text")), _hashed).alias("lines")
-    )
-    picked = _let(
-        F.col("lines"),
-        lambda lines: _let(
-            _grams(lines, least_words), lambda grams: _let(_selected(grams, window), _with_previous)
+def earlier_copies(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``doc_id, copies``: line codes of earlier text that shares a selected line.
+
+    Each copy is the part of a source that can match the document's lines one
+    by one, and how many lines later (``back``) it starts in the document.
+    """
+    lines = saved(
+        docs.where("doc_id is not null and text is not null").select(
+            "doc_id", line_codes(text_lines(F.col("text"))).alias("codes")
         ),
+        "line-codes",
     )
-    lines = reliable_checkpoint(
-        hashed.select("doc_id", F.col("lines.hash").alias("hashes"), F.col("lines.words").alias("words"), picked.alias("grams"))
+    picked = lines.select(
+        "doc_id", F.size("codes").alias("n"), F.inline(once(_selected(F.col("codes"), window), _with_previous))
     )
-    grams = lines.select("doc_id", F.inline("grams"))
-    inside = grams.where("previous is not null").select(
-        "doc_id", F.col("doc_id").alias("source"), (F.col("previous") - F.col("place")).alias("shift")
+    inside = picked.where("previous is not null").select(
+        "doc_id", "n", F.col("doc_id").alias("source"), (F.col("previous") - F.col("place")).alias("shift")
     )
+    fresh = picked.where("previous is null")
     first = (
-        grams.where("previous is null")
-        .groupBy("hash")
-        .agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("_last"))
-        .where("at.doc_id < _last")
-        .select(F.col("hash").alias("_hash"), "at")
+        fresh.groupBy("code")
+        .agg(F.min("doc_id").alias("source"), F.min_by("place", "doc_id").alias("at"), F.count(F.lit(1)).alias("_docs"))
+        .where("_docs > 1")
+        .select(F.col("code").alias("_code"), "source", "at")
     )
     across = (
-        grams.where("previous is null")
-        .join(first, F.col("hash") == F.col("_hash"))
-        .where("doc_id > at.doc_id")
-        .select("doc_id", F.col("at.doc_id").alias("source"), (F.col("at.place") - F.col("place")).alias("shift"))
+        fresh.join(first, F.col("code") == F.col("_code"))
+        .where("doc_id > source")
+        .select("doc_id", "n", "source", (F.col("at") - F.col("place")).alias("shift"))
     )
-    pairs = reliable_checkpoint(inside.unionByName(across).distinct())
-    sources = lines.select(F.col("doc_id").alias("_source"), F.col("hashes").alias("_other"))
-    runs = (
-        pairs.join(lines.select(F.col("doc_id").alias("_id"), "hashes", "words"), F.col("doc_id") == F.col("_id"))
-        .join(sources, F.col("source") == F.col("_source"))
-        .select(
-            "doc_id",
-            F.inline(_equal_runs(F.col("hashes"), F.col("words"), F.col("_other"), F.col("shift"), least_words)),
-        )
+    sources = lines.select(F.col("doc_id").alias("_source"), "codes")
+    reach = F.slice("codes", F.greatest(F.col("shift"), F.lit(0)) + 1, F.col("n"))
+    return (
+        inside.unionByName(across)
         .distinct()
+        .join(sources, F.col("source") == F.col("_source"))
+        .select("doc_id", F.struct(reach.alias("codes"), F.greatest(-F.col("shift"), F.lit(0)).alias("back")).alias("copy"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("copy").alias("copies"))
     )
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, window: int = WINDOW) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_run: int = LEAST_RUN, window: int = WINDOW) -> DataFrame:
     """``docs`` with later copies of repeated passages cut out of ``text``.
 
-    Adds ``n_lines`` and ``n_removed``.  A run of lines goes when it repeats at
-    least ``least_words`` words; every repeated passage that spans ``window``
-    whole grams is found.  All rows stay, with an empty text where everything
-    was a repetition.  A null text stays null and a null ``doc_id`` keeps its
-    text.  Rows that share a ``doc_id`` count as one place in the order, so
-    equal lines at the same position of both stay.
+    Adds ``n_removed``, the number of lines cut.  A run of lines goes when it
+    repeats at least ``least_run`` bytes; every repeated passage that holds
+    ``window`` whole lines of some length is found.  All rows stay, with an
+    empty text where everything was a repetition.  A null text stays null and a
+    null ``doc_id`` keeps its text.  Rows that share a ``doc_id`` count as one
+    place in the order, so equal lines at the same position of both stay.  An
+    earlier column named ``n_removed`` is replaced.
     """
-    runs = repeated_runs(docs, least_words, window).select(F.col("doc_id").alias("_run_id"), F.col("runs").alias("_runs"))
-    marked = docs.drop("n_lines", "n_removed").join(runs, F.col("doc_id") == F.col("_run_id"), "left")
-
-    def stays(_: Column, place: Column) -> Column:
-        return ~F.exists("_runs", lambda run: place.between(run["first"], run["last"]))
-
-    lines = text_lines(F.col("text"))
-    kept = F.when(F.col("_runs").isNotNull(), F.filter(lines, stays))
-    marked = marked.withColumn("_kept", kept)
-    removed = F.when(F.col("_runs").isNull(), 0).otherwise(F.size(lines) - F.size("_kept"))
-    columns = [
-        F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join("_kept", "")).alias("text")
-        if c == "text"
-        else F.col(f"`{c}`")
-        for c in docs.columns
-        if c not in ("n_lines", "n_removed")
-    ]
+    found = earlier_copies(docs, window).select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
+    columns = [c for c in docs.columns if c != "n_removed"]
+    marked = docs.select(*(F.col(f"`{c}`") for c in columns)).join(found, F.col("doc_id") == F.col("_id"), "left")
+
+    def runs(codes: Column) -> Column:
+        return F.flatten(F.transform("_copies", lambda copy: _equal_runs(codes, copy["codes"], copy["back"], least_run)))
+
+    def cut(lines: Column) -> Column:
+        def kept(repeated: Column) -> Column:
+            return F.filter(lines, lambda _, i: ~F.exists(repeated, lambda run: i.between(run["first"], run["last"])))
+
+        return once(
+            once(once(line_codes(lines), runs), kept),
+            lambda rest: F.struct(F.array_join(rest, "").alias("text"), (F.size(lines) - F.size(rest)).alias("removed")),
+        )
+
+    marked = marked.withColumn("_cut", F.when(F.col("_copies").isNotNull(), once(text_lines(F.col("text")), cut)))
+    text = F.when(F.col("_cut").isNotNull(), F.col("_cut.text")).otherwise(F.col("text")).alias("text")
     return marked.select(
-        *columns,
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        removed.alias("n_removed"),
+        *(text if c == "text" else F.col(f"`{c}`") for c in columns),
+        F.coalesce("_cut.removed", F.lit(0)).alias("n_removed"),
     )

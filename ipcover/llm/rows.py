@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ipcover.config import fresh_dir
+
 ROW = "_row"
 
 
@@ -37,3 +39,18 @@ def cut_index(value: Column, cuts: Sequence[int]) -> Column:
         return pd.Series(np.searchsorted(bounds, values.to_numpy(np.int64), side="right"))
 
     return index(F.coalesce(value, F.lit(-(2**63))))
+
+
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back.
+
+    Takes less room than a checkpoint, and later jobs read only the columns they need.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
