@@ -7,9 +7,9 @@ Documents that share a key are candidates, and every link is confirmed on the
 full shingle sets.
 
 Large groups are not compared pair by pair.  Documents with equal sets count as
-one.  Then every key's documents are first compared with the key's smallest
-document only, and the links found join most of each group into a component.
-What is left, candidates of different components, is compared in full.
+one.  Then every key's documents are first compared with a few of them only
+(hubs), and the links found join most of each group into a component.  What is
+left, candidates of different components, is compared in full.
 """
 
 from __future__ import annotations
@@ -32,9 +32,15 @@ HALVES = 8
 HALF_WIDTH = 2
 MINHASHES = 2 * HALVES * HALF_WIDTH
 
+# Hubs per key, each the first document of the key in another random order.
+# Members of a large group may be linked with some of the group only; the same
+# few documents lead most of its keys, so the pairs stay few.
+HUBS = 1
+
 # Candidates outside a common component must agree in this many minhashes to be
-# compared in full: six standard deviations below what a link has on average.
-LEAST_AGREEING = 9
+# compared in full: four standard deviations below what a link has on average,
+# a smaller loss than that of the table keys themselves.
+LEAST_AGREEING = 14
 
 _SEEDS = mix(np.arange(1, 2 * MINHASHES + 1, dtype=np.uint64))
 _FACTORS, _OFFSETS = _SEEDS[:MINHASHES] | np.uint64(1), _SEEDS[MINHASHES:]
@@ -141,18 +147,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> Da
         .agg(F.min("doc_id").alias("first_id"), F.first("minhashes").alias("minhashes"))
     )
     keyed = classes.select(F.explode(table_keys(F.col("minhashes"))).alias("key"), F.col("first_id").alias("id"))
-    hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).where("hub < _last")
-    shared = reliable_checkpoint(
-        keyed.join(hubs.select(F.col("key").alias("_key"), "hub"), F.col("key") == F.col("_key")).select(
-            "key", "id", "hub"
+    hubs = (
+        keyed.groupBy("key")
+        .agg(
+            F.min("id").alias("_low"),
+            F.max("id").alias("_high"),
+            *(F.min_by("id", F.xxhash64("id", F.lit(n))).alias(f"_hub{n}") for n in range(HUBS)),
         )
+        .where("_low < _high")
+        .select(F.col("key").alias("_key"), F.array(*(f"_hub{n}" for n in range(HUBS))).alias("hubs"))
     )
+    shared = reliable_checkpoint(keyed.join(hubs, F.col("key") == F.col("_key")).select("key", "id", "hubs"))
     sizes = classes.select("first_id", "n_shingles", "minhashes")
     left, right = (sizes.select(*(F.col(c).alias(f"_{side}_{c}") for c in sizes.columns)) for side in "ab")
 
     pairs = (
-        shared.where("id != hub")
-        .select(F.col("hub").alias("a"), F.col("id").alias("b"))
+        shared.select("id", F.explode("hubs").alias("hub"))
+        .where("id != hub")
+        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         .distinct()
         .join(left.drop("_a_minhashes"), F.col("a") == F.col("_a_first_id"))
         .join(right.drop("_b_minhashes"), F.col("b") == F.col("_b_first_id"))
@@ -164,12 +176,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> Da
 
     # Keys whose documents are not all in one component yet.
     owner = F.coalesce("component", "id").alias("owner")
-    owned = shared.join(found, F.col("id") == F.col("node"), "left").select("key", "id", "hub", owner)
+    owned = shared.join(found, F.col("id") == F.col("node"), "left").select("key", "id", owner)
     split = owned.groupBy("key").agg(F.min("owner").alias("_low"), F.max("owner").alias("_high")).where("_low < _high")
     open_rows = (
         owned.join(split.select(F.col("key").alias("_key")), F.col("key") == F.col("_key"), "left_semi")
         .join(sizes, F.col("id") == F.col("first_id"))
-        .select("key", "id", "hub", "owner", "n_shingles", "minhashes")
+        .select("key", "id", "owner", "n_shingles", "minhashes")
     )
     open_rows = reliable_checkpoint(open_rows)
     one, two = (open_rows.select(*(F.col(c).alias(f"_{side}_{c}") for c in open_rows.columns)) for side in "ab")
@@ -181,7 +193,6 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> Da
             two,
             (F.col("_a_key") == F.col("_b_key"))
             & (F.col("_a_id") < F.col("_b_id"))
-            & (F.col("_a_id") != F.col("_a_hub"))
             & (F.col("_a_owner") != F.col("_b_owner"))
             & _sizes_allow(F.col("_a_n_shingles"), F.col("_b_n_shingles"))
             & (agreeing >= LEAST_AGREEING),
