@@ -33,7 +33,10 @@ LITERAL_SPACE = "\ud800"
 DRAWS = 2
 
 # Characters whose lattices are held at a time.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 18
+
+# Steps of a segmentation whose alternatives are drawn one by one.
+OPEN_STEPS = 128
 
 # Bits of a hash that tell whether any piece may start that way.
 PREFIX_BITS = 22
@@ -146,7 +149,9 @@ class Lattices:
             if length == 1:
                 # A character outside the vocabulary is spelt in bytes; its
                 # piece is stored as a negative code point.
-                foreign = np.setdiff1d(everywhere, at[known], assume_unique=True)
+                spelt = np.ones(size, dtype=bool)
+                spelt[at[known]] = False
+                foreign = everywhere[spelt[everywhere]]
                 other = codes[foreign].astype(np.int64)
                 width = 1 + (other > 0x7F) + (other > 0x7FF) + (other > 0xFFFF)
                 starts.append(foreign)
@@ -155,18 +160,23 @@ class Lattices:
                 steps.append(np.ones(len(everywhere), dtype=np.int64))
             else:
                 steps.append(np.full(len(starts[-1]), length))
-        start = np.concatenate(starts)
+        # Of one position's edges the longest comes first, being the likeliest.
+        start = np.concatenate(starts[::-1])
         order = np.argsort(start, kind="stable")
         start = start[order]
-        self.end = start + np.concatenate(steps)[order]
-        self.piece = np.concatenate(pieces)[order]
-        score = np.concatenate(scores)[order]
-        self.edges_from = np.searchsorted(start, np.arange(size + 1))
+        self.end = start + np.concatenate(steps[::-1])[order]
+        self.piece = np.concatenate(pieces[::-1])[order]
+        score = np.concatenate(scores[::-1])[order]
+        counts = np.bincount(start, minlength=size)
+        self.edges_from = np.concatenate(([0], np.cumsum(counts)))
 
         # Log weight of all ways from a position to its word's end, by distance.
         ahead = np.zeros(size)
-        by_left = np.argsort(left[start], kind="stable")
-        bounds = np.searchsorted(left[start][by_left], np.arange(1, int(left.max(initial=0)) + 2))
+        longest = int(left.max(initial=0))
+        # Small integers sort fastest.
+        distance = left[start].astype(np.uint16 if longest < 1 << 16 else np.int64)
+        by_left = np.argsort(distance, kind="stable")
+        bounds = np.searchsorted(distance[by_left], np.arange(1, longest + 2))
         for low, high in zip(bounds[:-1], bounds[1:]):
             edges = by_left[low:high]
             at = start[edges]
@@ -178,8 +188,10 @@ class Lattices:
         running = np.cumsum(self.chance)
         heads = self.edges_from[start]
         self.upto = start + (running - (running - self.chance)[heads])
-        self.upto[np.flatnonzero(np.diff(start, append=-1))] = start[np.flatnonzero(np.diff(start, append=-1))] + 1
-        self.alone = (self.edges_from[start + 1] - heads) == 1
+        # Rounding must not leave a gap below the next position.
+        used = np.flatnonzero(counts)
+        self.upto[self.edges_from[used + 1] - 1] = used + 1
+        self.alone = counts[start] == 1
 
 
 def _uniform(keys: np.ndarray, places: np.ndarray | int) -> np.ndarray:
@@ -196,7 +208,11 @@ def _walk(
     words, origin = np.arange(len(at)), at
     while len(words):
         drawn = _uniform(keys[words], places[words] + at - origin[words])
-        edge = np.searchsorted(lattices.upto, at + drawn, side="right")
+        edge, drawn = lattices.edges_from[at], at + drawn
+        late = np.flatnonzero(lattices.upto[edge] <= drawn)
+        while len(late):
+            edge[late] += 1
+            late = late[lattices.upto[edge[late]] <= drawn[late]]
         edges.append(edge)
         owners.append(words)
         at = lattices.end[edge]
@@ -216,19 +232,51 @@ def _capped_gumbel(log_mass: np.ndarray, cap: float, uniform: np.ndarray) -> np.
 
 
 class Path:
-    """One drawn segmentation and the sets of others that leave it at each step."""
+    """One drawn segmentation and the sets of others that leave it at each step.
+
+    Sets that leave it after the first ``OPEN_STEPS`` steps hold next to no
+    probability.  They count as one set, which is only divided if it wins.
+    """
 
     def __init__(self, lattices: Lattices, edges: np.ndarray, words: np.ndarray, value: float, branch: int, key: np.uint64) -> None:
-        self.edges, self.words, self.value, self.key = edges, words, value, key
-        steps = lattices.log_chance[edges]
-        self.before = np.cumsum(steps) - steps
-        self.log_probability = float(steps.sum())
-        with np.errstate(divide="ignore"):
-            others = np.where(lattices.alone[edges], -np.inf, np.log(-np.expm1(np.minimum(steps, -1e-300))))
-        self.best = _capped_gumbel(self.before + others, value, _uniform(key, np.arange(len(edges))))
-        # Up to the branch these sets belong to the path this one left.
-        self.best[: branch + 1] = -np.inf
+        self.edges, self.words, self.key = edges, words, key
+        self.log_probability = float(lattices.log_chance[edges].sum())
         self.taken: dict[int, list[int]] = {}
+        self.opened = min(len(edges), max(OPEN_STEPS, branch + 1))
+        self.before, masses = self._sets(lattices, self.opened)
+        # Up to the branch these sets belong to the path this one left.
+        masses[: branch + 1] = -np.inf
+        self.best = _capped_gumbel(masses, value, _uniform(key, np.arange(self.opened)))
+        self.rest = -np.inf
+        if self.opened < len(edges):
+            ahead = float(lattices.log_chance[edges[: self.opened]].sum())
+            same = np.exp(self.log_probability - ahead)
+            self.rest = float(_capped_gumbel(np.float64(ahead + np.log1p(-same)) if same < 1 else np.float64(-np.inf), value, _uniform(key, 1 << 50)))
+
+    def _sets(self, lattices: Lattices, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of the path up to each step and of the set that leaves it there."""
+        edges = self.edges[:steps]
+        chances = lattices.log_chance[edges]
+        before = np.cumsum(chances) - chances
+        with np.errstate(divide="ignore"):
+            others = np.where(lattices.alone[edges], -np.inf, np.log(-np.expm1(np.minimum(chances, -1e-300))))
+        return before, before + others
+
+    def top(self) -> float:
+        """Largest perturbed value among all sets."""
+        return max(float(self.best.max(initial=-np.inf)), self.rest)
+
+    def top_step(self, lattices: Lattices) -> int:
+        """Step of the set with the largest value, dividing the last one if need be."""
+        if self.rest > self.best.max(initial=-np.inf):
+            self.before, masses = self._sets(lattices, len(self.edges))
+            masses = masses[self.opened :]
+            weights = np.cumsum(np.exp(masses - masses.max()))
+            winner = int(np.searchsorted(weights, _uniform(self.key, 1 << 51) * weights[-1]))
+            values = _capped_gumbel(masses, self.rest, _uniform(self.key, np.arange(self.opened, len(self.edges))))
+            values[winner] = self.rest
+            self.best, self.rest = np.concatenate([self.best, values]), -np.inf
+        return int(self.best.argmax())
 
     def leave(self, lattices: Lattices, step: int) -> int:
         """Draw an edge not taken yet at ``step`` and set the value of those still left."""
@@ -273,10 +321,10 @@ def sample_segmentations(
                 value = float(-np.log(-np.log(_uniform(seeds[doc], 0))))
                 head, head_words, word, start = np.empty(0, np.int64), np.empty(0, np.int64), 0, None
             else:
-                source = max(paths[doc], key=lambda p: p.best.max(initial=-np.inf), default=None)
-                if source is None or source.best.max(initial=-np.inf) == -np.inf:
+                source = max(paths[doc], key=Path.top, default=None)
+                if source is None or source.top() == -np.inf:
                     continue
-                step = int(source.best.argmax())
+                step = source.top_step(lattices)
                 value = float(source.best[step])
                 edge = source.leave(lattices, step)
                 word = int(source.words[step])
@@ -315,7 +363,7 @@ def sample_segmentations(
 
     results = []
     for found in paths:
-        left_out = max((p.best.max(initial=-np.inf) for p in found), default=-np.inf)
+        left_out = max((p.top() for p in found), default=-np.inf)
         results.append(
             [
                 (_piece_ids(lattices.piece[p.edges], vocabulary), p.log_probability, _log_inclusion(p.log_probability - left_out))
