@@ -115,7 +115,9 @@ def learn_prototypes(
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_docs"))
     share = F.lit(float(docs_per_language)) / F.col("_docs")
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < share
-    sample = labelled.join(sizes.withColumnRenamed("lang", "_lang"), F.col("lang") == F.col("_lang")).where(drawn)
+    # One row per language, of which there are as few as prototypes.
+    sizes = F.broadcast(sizes.withColumnRenamed("lang", "_lang"))
+    sample = labelled.join(sizes, F.col("lang") == F.col("_lang")).where(drawn)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, totals = TripleVectors(dimensions), {}
