@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipcover.config import reliable_checkpoint
+from ipcover.llm.rows import once
 
 # A match starts where the one before ended or where its first characters do,
 # which finds the leftmost match without trying every character of a long run.
@@ -58,11 +59,6 @@ CHECKS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def occurrences(text: Column, pattern: Column, kind: int) -> Column:
     """Spans of all matches: the lengths of the pieces between them give their places."""
     gaps = F.split(text, pattern, -1)
@@ -83,7 +79,7 @@ def occurrences(text: Column, pattern: Column, kind: int) -> Column:
         )
         return F.aggregate(pieces, start, step, lambda state: state["spans"])
 
-    return _let(matches, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(F.array().cast(f"array<{SPAN}>")))
+    return once(matches, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(F.array().cast(f"array<{SPAN}>")))
 
 
 def base_spans(text: Column) -> Column:
@@ -131,15 +127,16 @@ def disclosing_terms(
         wanted = F.broadcast(wanted)
     corpus = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(F.xxhash64("line").alias("id"), "line")
     words = corpus.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)))).alias("term"))
+    # Sketches of the distinct lines merge before the shuffle; their 2% error
+    # hardly moves a logarithm.
     counts = (
         words.join(wanted, F.col("term") == F.col("wanted"), "left_semi")
-        .distinct()
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("term_lines"))
+        .agg(F.approx_count_distinct("id", 0.02).alias("term_lines"))
     )
     total = corpus.agg(F.approx_count_distinct("id", 0.01)).first()[0]
     information = F.lit(log(total)) - F.log("entity_lines")
-    mutual = F.log("both") + log(total) - F.log("term_lines") - F.log("entity_lines")
+    mutual = F.log("both") + log(total) - F.log(F.greatest("term_lines", "both")) - F.log("entity_lines")
     return together.join(counts, "term").where((information > 0) & (mutual >= information * disclosure)).select("entity", "term")
 
 
