@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -25,15 +24,54 @@ from ipcover.llm.components import connected_components
 
 LEAST_COSINE = 0.93
 
-# Independent codes, and filters that a vector belongs to in each, on average.
-CODES = 6
-FILTERS_PER_CODE = 6
+# Filters that two vectors at the least cosine share on average.  Shared filters
+# come in clusters, so it takes this many for about one such pair in some
+# thousand to share none.
+SHARED_FILTERS = 24
+
+# Filters of one code that a vector belongs to, on average.
+FILTERS_PER_CODE = 4
+
+# Shorter vectors are filled up with zeros, which leaves their cosines as they are.
+LEAST_WIDTH = 32
+
+# Vectors multiplied with a codebook at once.
+DECODED_ROWS = 256
 
 # Largest number of vectors of one filter compared as one block.
 BLOCK_ROWS = 1024
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=8)
+def cap_shares(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Falling cosines, and the share of all directions that exceed each with a given one."""
+    angles = np.linspace(0, np.pi, 100_001)
+    density = np.sin(angles) ** (width - 2)
+    area = np.cumsum(density)
+    return np.cos(angles), area / area[-1]
+
+
+def cap_threshold(width: int, share: float) -> float:
+    """Cosine that a ``share`` of all directions exceed with a given one."""
+    cosines, shares = cap_shares(width)
+    inside = shares > 0
+    return float(np.interp(np.log(share), np.log(shares[inside]), cosines[inside]))
+
+
+def codes_needed(width: int, share: float) -> int:
+    """Codes with which vectors at the least cosine share ``SHARED_FILTERS`` filters on average."""
+    threshold = cap_threshold(width, share)
+    cosines, shares = cap_shares(width)
+    across, across_shares = cap_shares(width - 1)
+    near = cosines >= threshold
+    x, weight = cosines[near], np.diff(shares[near], prepend=0)
+    # What the part of a direction across the first vector must add to reach the second one.
+    missing = (threshold - LEAST_COSINE * x) / np.sqrt(np.maximum((1 - LEAST_COSINE**2) * (1 - x**2), 1e-12))
+    both = weight @ np.interp(missing, across[::-1], across_shares[::-1]) / weight.sum()
+    return int(np.ceil(SHARED_FILTERS / (FILTERS_PER_CODE * both)))
+
+
+@lru_cache(maxsize=128)
 def codebooks(width: int, code: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Random unit vectors for the two halves of the coordinates, in a random rotation."""
     random = np.random.default_rng([width, code, size])
@@ -42,24 +80,31 @@ def codebooks(width: int, code: int, size: int) -> tuple[np.ndarray, np.ndarray]
     books = []
     for rows in (rotation[:split], rotation[split:]):
         book = random.standard_normal((size, len(rows)))
-        book /= np.maximum(np.linalg.norm(book, axis=1, keepdims=True), 1e-12)
-        books.append(book @ rows / np.sqrt(2))
+        book /= np.linalg.norm(book, axis=1, keepdims=True)
+        books.append((book @ rows / np.sqrt(2)).astype(np.float32))
     return books[0], books[1]
 
 
-def decode_filters(vector: np.ndarray, share: float) -> np.ndarray:
-    """Filters of a unit vector, each chosen by about ``share`` of all directions."""
+def decode_filters(units: list[np.ndarray], share: float) -> list[np.ndarray]:
+    """Rising filters of every unit vector, each chosen by about ``share`` of all directions."""
     size = max(1, round(np.sqrt(FILTERS_PER_CODE / share)))
-    threshold = NormalDist().inv_cdf(1 - share) / np.sqrt(len(vector))
-    found = []
-    for code in range(CODES):
-        first, second = codebooks(len(vector), code, size)
-        a, b = first @ vector, second @ vector
-        # Halves too small to reach the threshold with the best partner drop out.
-        near_a, near_b = np.flatnonzero(a >= threshold - b.max()), np.flatnonzero(b >= threshold - a.max())
-        i, j = np.nonzero(a[near_a][:, None] + b[near_b] >= threshold)
-        found.append((code * size + near_a[i]) * size + near_b[j])
-    return np.concatenate(found).astype(np.int64)
+    found: list[list[np.ndarray]] = [[] for _ in units]
+    widths = np.array([max(LEAST_WIDTH, len(unit)) for unit in units])
+    for width in np.unique(widths).tolist():
+        threshold, codes = cap_threshold(width, share), codes_needed(width, share)
+        alike = np.flatnonzero(widths == width)
+        for rows in np.split(alike, range(DECODED_ROWS, len(alike), DECODED_ROWS)):
+            x = np.zeros((len(rows), width), dtype=np.float32)
+            for filled, row in zip(x, rows):
+                filled[: len(units[row])] = units[row]
+            for code in range(codes):
+                first, second = codebooks(width, code, size)
+                for row, a, b in zip(rows, x @ first.T, x @ second.T):
+                    # Halves too small to reach the threshold with the best partner drop out.
+                    near_a, near_b = np.flatnonzero(a >= threshold - b.max()), np.flatnonzero(b >= threshold - a.max())
+                    i, j = np.nonzero(a[near_a][:, None] + b[near_b] >= threshold)
+                    found[row].append((code * size + near_a[i]) * size + near_b[j])
+    return [np.sort(np.concatenate(filters)).astype(np.int64) for filters in found]
 
 
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -84,11 +129,12 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
         reach = nearer
 
     smaller = [f[f < here] for f in group["filters"]]
-    columns = np.unique(np.concatenate(smaller))
+    columns, holders = np.unique(np.concatenate(smaller), return_counts=True)
+    columns = columns[holders > 1]
     if len(columns):
         member = np.zeros((len(group), len(columns)), dtype=np.float32)
         for row, filters in enumerate(smaller):
-            member[row, np.searchsorted(columns, filters)] = 1
+            member[row, np.isin(columns, filters)] = 1
         linked &= member @ member.T == 0
     counts = linked @ group["copies"].to_numpy()
     ids = group["id"].to_numpy()
@@ -120,24 +166,24 @@ def link_vectors(df: DataFrame) -> DataFrame:
         .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     )
     total = max(2, classes.count())
-    # A vector meets about one unrelated vector in all its filters together.
-    share = min(0.01, max(1e-6, 1 / (CODES * FILTERS_PER_CODE * total)))
+    # A vector meets about one unrelated vector in all its filters together, until
+    # the codebooks would get too large.
+    share = min(0.01, max(1e-7, 1 / (3 * SHARED_FILTERS * total)))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, filters = [], []
+            units = []
             for vector in batch.column("vector"):
                 v = np.array(vector.as_py())
                 v = v / np.abs(v).max()
                 units.append(v / np.linalg.norm(v))
-                filters.append(np.sort(decode_filters(units[-1], share)))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"),
                     batch.column("copies"),
                     pa.array([str((len(u), k)) for u, k in zip(units, batch.column("label").to_pylist())]),
                     pa.array(units, pa.list_(pa.float64())),
-                    pa.array(filters, pa.list_(pa.int64())),
+                    pa.array(decode_filters(units, share), pa.list_(pa.int64())),
                 ],
                 names=["id", "copies", "kind", "unit", "filters"],
             )

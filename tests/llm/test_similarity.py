@@ -112,6 +112,29 @@ def test_vector_links_equal_brute_force(spark):
         assert row["kept"] == (row["component_id"] == row["vec_id"])
 
 
+def test_links_at_the_least_cosine_are_found_in_large_tables(spark):
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((30_000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    across = rng.standard_normal((500, 64))
+    across -= (across * base[:500]).sum(axis=1, keepdims=True) * base[:500]
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    x = np.concatenate([base, 0.931 * base[:500] + np.sqrt(1 - 0.931**2) * across])
+    expected = np.concatenate([(part @ x.T >= 0.93).sum(axis=1) - 1 for part in np.array_split(x, 32)])
+    rows = [(i, v, 0) for i, v in enumerate(x.tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vectors.link_vectors(df).collect()}
+    assert expected.sum() >= 1000
+    assert all(got[i] <= n for i, n in enumerate(expected))
+    assert sum(got.values()) >= 0.995 * expected.sum()
+
+
+def test_short_vectors_are_linked(spark):
+    rows = [(0, [1.0], 0), (1, [2.0], 0), (2, [-1.0], 0), (3, [1.0, 0.1], 0), (4, [1.0, 0.2], 0), (5, [0.0, 1.0], 0)]
+    got = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r["vec_id"]: r["component_id"] for r in got} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3, 5: 5}
+
+
 def test_large_filters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 7)
     rng = np.random.default_rng(4)
