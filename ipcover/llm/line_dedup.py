@@ -1,15 +1,13 @@
-"""Removal of passages that repeat earlier text, by winnowing over line hashes.
+"""Removal of passages that repeat earlier text, by hashes of runs of lines.
 
 A line ends at a line break or after a word with a punctuation mark, so that a
-passage pasted into other text still falls into the same lines.  Of every few neighbouring lines
-the one with the smallest hash is selected (winnowing), which guarantees that
-two copies of a long enough passage select the same lines.
-
-A selected line points to its previous place in the same document or else to
-its first document.  From there the match is extended both ways by comparing
-the two documents' line hashes, and the later run is deleted if it is long
-enough.  A line is only deleted when an equal one stands earlier in the order
-of document id and position, so the first copy of everything stays.
+passage pasted into other text still falls into the same lines.
+
+From every line on, the shortest run of lines that is long enough to count as a
+repetition gets one hash.  A run is deleted when the same one stands earlier in
+its document or in a document with a smaller id.  Every part of a longer
+repetition is such a run itself, so it does not matter which documents hold
+which part of it, and the first copy of everything stays.
 """
 
 from __future__ import annotations
@@ -23,11 +21,11 @@ from ipcover.llm.rows import once, saved
 LINE_ENDS = r"(?<=\s)(?:(?<=\n)|(?<=[.,;:!?|]\S{0,3}\s))"
 WHITE_SPACE = " \n\r\t"
 
-# Fewest bytes of a repeated run (about 20 words), fewest of a selected line,
-# and the number of neighbouring lines that one is selected from.
+# Fewest bytes of a repeated run (about 20 words).
 LEAST_RUN = 120
-LEAST_LINE = 16
-WINDOW = 4
+
+# Lines looked at first for the end of a run; only runs of very short lines need more.
+NEAR_LINES = 8
 
 # A line's code is 48 bits of hash above 16 bits of length.
 LENGTH_BITS = 16
@@ -55,132 +53,141 @@ def _length(code: Column) -> Column:
     return code.bitwiseAND(F.lit(LONGEST))
 
 
-def _selected(codes: Column, window: int) -> Column:
-    """Code and place of the smallest line code of every window, in that order.
+def _run_ends(codes: Column, least_run: int) -> Column:
+    """For every line, the last line of the shortest run from there with ``least_run`` bytes, or null."""
+    # The bytes of a run so far are kept above the number of its lines; an empty line counts as a byte.
+    enough = least_run << LENGTH_BITS
 
-    Very short lines are common everywhere and never selected.
-    """
-    usable = F.transform(
-        codes, lambda code, i: F.when(_length(code) >= LEAST_LINE, F.struct(code.alias("code"), i.alias("place")))
-    )
+    def grow(run: Column, code: Column) -> Column:
+        return F.when(run >= enough, run).otherwise(
+            run + F.shiftleft(F.greatest(_length(code), F.lit(1).cast("long")), LENGTH_BITS) + 1
+        )
 
-    def minima(lines: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(lines) - window + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_min(F.slice(lines, start, window)))
+    def run(start: Column, lines: int) -> Column:
+        return F.aggregate(F.slice(codes, start + 1, lines), F.lit(0).cast("long"), grow)
 
-    return F.array_sort(F.array_distinct(F.filter(once(usable, minima), lambda m: m.isNotNull())))
+    def end(start: Column) -> Column:
+        near = once(run(start, NEAR_LINES), lambda r: F.when(r >= enough, r).otherwise(run(start, least_run)))
+        return once(near, lambda r: F.when(r >= enough, start + _length(r).cast("int") - 1))
 
+    return F.transform(codes, lambda _, start: end(start))
 
-def _with_previous(selected: Column) -> Column:
-    """Selected lines with the previous place of the same code in this document."""
 
-    def previous(line: Column, i: Column) -> Column:
-        before = F.get(selected, i - 1)
-        return F.struct(
-            line["code"].alias("code"),
-            line["place"].alias("place"),
-            F.when(before["code"] == line["code"], before["place"]).alias("previous"),
-        )
+def _hashed_runs(codes: Column, least_run: int) -> Column:
+    """Hash, first and last line of the shortest runs from every line and up to every line, in that order."""
 
-    return F.transform(selected, previous)
+    def hashed(ends: Column) -> Column:
+        def from_line(end: Column, first: Column) -> Column:
+            # Lines before the end of the next run are the last ones of no other run.
+            following = F.coalesce(F.get(ends, first + 1), F.size(codes)) - 1
+            return F.transform(
+                F.sequence(end, F.greatest(end, following)),
+                lambda last: F.struct(
+                    F.xxhash64(F.slice(codes, first + 1, last - first + 1)).alias("code"),
+                    first.alias("first"),
+                    last.alias("last"),
+                ),
+            )
+
+        none = F.array().cast("array<struct<code:bigint,first:int,last:int>>")
+        return F.flatten(F.transform(ends, lambda end, first: F.when(end.isNotNull(), from_line(end, first)).otherwise(none)))
+
+    return F.array_sort(once(_run_ends(codes, least_run), hashed))
+
+
+def _with_repeated(runs: Column) -> Column:
+    """Sorted runs, with a mark on those that stand earlier in the same document."""
+    return F.transform(
+        runs,
+        lambda run, i: F.struct(
+            run["code"].alias("code"),
+            run["first"].alias("first"),
+            run["last"].alias("last"),
+            ((i > 0) & (F.get(runs, i - 1)["code"] == run["code"])).alias("again"),
+        ),
+    )
 
 
-def _equal_runs(own: Column, other: Column, back: Column, least_run: int) -> Column:
-    """First and last line of every run of ``own`` that equals ``other``, read ``back`` lines earlier."""
-    start = F.struct(F.array().cast(RUNS).alias("runs"), F.lit(0).alias("first"), F.lit(0).cast("long").alias("size"))
+def _merged(runs: Column) -> Column:
+    """Runs that overlap or touch as one, by first line."""
+    start = F.struct(F.array().cast(RUNS).alias("done"), F.lit(0).alias("first"), F.lit(-1).alias("last"))
 
-    def closed(state: Column, place: Column) -> Column:
-        run = F.array(F.struct(state["first"].alias("first"), (place - 1).alias("last")))
-        return F.when(state["size"] >= least_run, F.concat(state["runs"], run)).otherwise(state["runs"])
+    def closed(state: Column) -> Column:
+        run = F.array(F.struct(state["first"].alias("first"), state["last"].alias("last")))
+        return F.when(state["last"] >= state["first"], F.concat(state["done"], run)).otherwise(state["done"])
 
-    def step(state: Column, place: Column) -> Column:
-        code = F.get(own, place)
-        same = (place >= back) & (code == F.get(other, F.greatest(place - back, F.lit(0))))
+    def step(state: Column, run: Column) -> Column:
         return F.when(
-            F.coalesce(same, F.lit(False)),
+            run["first"] <= state["last"] + 1,
             F.struct(
-                state["runs"].alias("runs"), state["first"].alias("first"), (state["size"] + _length(code)).alias("size")
+                state["done"].alias("done"),
+                state["first"].alias("first"),
+                F.greatest(state["last"], run["last"]).alias("last"),
             ),
-        ).otherwise(
-            F.struct(
-                closed(state, place).alias("runs"), (place + 1).alias("first"), F.lit(0).cast("long").alias("size")
-            )
-        )
+        ).otherwise(F.struct(closed(state).alias("done"), run["first"].alias("first"), run["last"].alias("last")))
 
-    # The place after the last line never matches and closes the last run.
-    return F.aggregate(F.sequence(F.lit(0), F.size(own)), start, step, lambda state: state["runs"])
+    return F.aggregate(F.array_sort(runs), start, step, closed)
 
 
-def earlier_copies(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, copies``: line codes of earlier text that shares a selected line.
+def repeated_runs(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
+    """``doc_id, version, runs``: first and last lines of all runs that repeat earlier text.
 
-    Each copy is the part of a source that can match the document's lines one
-    by one, and how many lines later (``back``) it starts in the document.
+    ``version`` is a hash of the text, which tells rows with the same ``doc_id`` apart.
     """
-    lines = saved(
-        docs.where("doc_id is not null and text is not null").select(
-            "doc_id", line_codes(text_lines(F.col("text"))).alias("codes")
-        ),
-        "line-codes",
-    )
-    picked = lines.select(
-        "doc_id", F.size("codes").alias("n"), F.inline(once(_selected(F.col("codes"), window), _with_previous))
+    lines = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("version"), line_codes(text_lines(F.col("text"))).alias("codes")
     )
-    inside = picked.where("previous is not null").select(
-        "doc_id", "n", F.col("doc_id").alias("source"), (F.col("previous") - F.col("place")).alias("shift")
+    runs = saved(
+        lines.select(
+            "doc_id", "version", F.inline(once(once(F.col("codes"), lambda c: _hashed_runs(c, least_run)), _with_repeated))
+        ),
+        "line-runs",
     )
-    fresh = picked.where("previous is null")
-    first = (
+    fresh = runs.where("not again")
+    # Few runs repeat; once stored, their number decides how they are joined.
+    sources = saved(
         fresh.groupBy("code")
-        .agg(F.min("doc_id").alias("source"), F.min_by("place", "doc_id").alias("at"), F.count(F.lit(1)).alias("_docs"))
-        .where("_docs > 1")
-        .select(F.col("code").alias("_code"), "source", "at")
-    )
-    across = (
-        fresh.join(first, F.col("code") == F.col("_code"))
-        .where("doc_id > source")
-        .select("doc_id", "n", "source", (F.col("at") - F.col("place")).alias("shift"))
+        .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("_latest"))
+        .where("_latest > source")
+        .select(F.col("code").alias("_code"), "source"),
+        "repeated-runs",
     )
-    sources = lines.select(F.col("doc_id").alias("_source"), "codes")
-    reach = F.slice("codes", F.greatest(F.col("shift"), F.lit(0)) + 1, F.col("n"))
+    across = fresh.join(sources, (F.col("code") == F.col("_code")) & (F.col("doc_id") > F.col("source")))
+    places = ["doc_id", "version", F.struct("first", "last").alias("run")]
     return (
-        inside.unionByName(across)
-        .distinct()
-        .join(sources, F.col("source") == F.col("_source"))
-        .select("doc_id", F.struct(reach.alias("codes"), F.greatest(-F.col("shift"), F.lit(0)).alias("back")).alias("copy"))
-        .groupBy("doc_id")
-        .agg(F.collect_list("copy").alias("copies"))
+        runs.where("again").select(*places)
+        .unionByName(across.select(*places))
+        .groupBy("doc_id", "version")
+        .agg(_merged(F.collect_list("run")).alias("runs"))
     )
 
 
-def drop_repeated_lines(docs: DataFrame, least_run: int = LEAST_RUN, window: int = WINDOW) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
     """``docs`` with later copies of repeated passages cut out of ``text``.
 
-    Adds ``n_removed``, the number of lines cut.  A run of lines goes when it
-    repeats at least ``least_run`` bytes; every repeated passage that holds
-    ``window`` whole lines of some length is found.  All rows stay, with an
-    empty text where everything was a repetition.  A null text stays null and a
-    null ``doc_id`` keeps its text.  Rows that share a ``doc_id`` count as one
-    place in the order, so equal lines at the same position of both stay.  An
+    Adds ``n_removed``, the number of lines cut.  Every run of whole lines goes
+    that repeats at least ``least_run`` bytes of earlier text.  All rows stay,
+    with an empty text where everything was a repetition.  A null text stays
+    null and a null ``doc_id`` keeps its text.  Rows that share a ``doc_id``
+    count as one place in the order, so what both hold stays in both.  An
     earlier column named ``n_removed`` is replaced.
     """
-    found = earlier_copies(docs, window).select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
+    found = repeated_runs(docs, least_run).select(
+        F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("runs").alias("_runs")
+    )
     columns = [c for c in docs.columns if c != "n_removed"]
-    marked = docs.select(*(F.col(f"`{c}`") for c in columns)).join(found, F.col("doc_id") == F.col("_id"), "left")
-
-    def runs(codes: Column) -> Column:
-        return F.flatten(F.transform("_copies", lambda copy: _equal_runs(codes, copy["codes"], copy["back"], least_run)))
+    marked = docs.select(*(F.col(f"`{c}`") for c in columns)).join(
+        found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left"
+    )
 
     def cut(lines: Column) -> Column:
-        def kept(repeated: Column) -> Column:
-            return F.filter(lines, lambda _, i: ~F.exists(repeated, lambda run: i.between(run["first"], run["last"])))
-
+        kept = F.filter(lines, lambda _, i: ~F.exists("_runs", lambda run: i.between(run["first"], run["last"])))
         return once(
-            once(once(line_codes(lines), runs), kept),
+            kept,
             lambda rest: F.struct(F.array_join(rest, "").alias("text"), (F.size(lines) - F.size(rest)).alias("removed")),
         )
 
-    marked = marked.withColumn("_cut", F.when(F.col("_copies").isNotNull(), once(text_lines(F.col("text")), cut)))
+    marked = marked.withColumn("_cut", F.when(F.col("_runs").isNotNull(), once(text_lines(F.col("text")), cut)))
     text = F.when(F.col("_cut").isNotNull(), F.col("_cut.text")).otherwise(F.col("text")).alias("text")
     return marked.select(
         *(text if c == "text" else F.col(f"`{c}`") for c in columns),

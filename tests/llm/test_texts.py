@@ -39,6 +39,19 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_passages_go_though_their_lines_also_stand_alone(spark):
+    rng = random.Random(12)
+    lines = [corpus.sentence(rng, 9) for _ in range(7)]
+    passage = " ".join(lines)
+    own = [corpus.sentence(rng, 30) for _ in range(18)]
+    # Every line of the passage stands alone in an earlier document.
+    texts = [f"{own[2 * i]} {line} {own[2 * i + 1]}" for i, line in enumerate(lines)]
+    texts += [f"{own[14]} {passage} {own[15]}", f"{own[16]} {passage} {own[17]}"]
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(corpus.frame(spark, texts)).collect()}
+    assert [out[i] for i in range(8)] == texts[:8]
+    assert out[8] == f"{own[16]} {own[17]}"
+
+
 def test_no_long_repetition_is_left_and_nothing_is_lost(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     before = {r["doc_id"]: r["text"] for r in docs.collect()}
