@@ -20,8 +20,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; a missing ``lang`` is filled in."""
+    """Drop documents without a recognisable language; a missing ``lang`` is filled in.
+
+    Without any labelled document to learn from, all texts with letters stay as they are.
+    """
     prototypes = language.learn_prototypes(docs.where(~language.held_out(F.col("doc_id"))))
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
     known = language.predict_language(docs, prototypes).where(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 

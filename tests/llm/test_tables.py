@@ -108,3 +108,10 @@ def test_pipeline_stages_take_effect(spark, data_dir):
     result = corpus_pipeline.run(spark, folder).collect()
     assert 0 < len({r["doc_id"] for r in result}) < len(texts)
     assert all(r["restored"] for r in result)
+
+
+def test_documents_without_any_language_label_stay(spark):
+    docs = corpus.frame(spark, ["plain words", "日本語", "123 !?", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == corpus_pipeline.COLUMNS
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1}
