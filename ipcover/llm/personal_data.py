@@ -5,7 +5,7 @@ by pattern and checks.  The values found are the protected entities.  How much
 a term discloses of an entity is measured on the corpus: the pointwise mutual
 information of the two over the lines they share, relative to the information
 content of the entity itself.  Terms above the threshold are spans of their own
-in every text that names the entity.
+wherever they occur, as they give the entity away where it is not named too.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipcover.config import reliable_checkpoint
-from ipcover.llm.rows import once
+from ipcover.llm.rows import once, saved
 
 # A match starts where the one before ended or where its first characters do,
 # which finds the leftmost match without trying every character of a long run.
@@ -148,35 +148,30 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_li
     """
     text = F.coalesce("text", F.lit(""))
     based = docs.withColumn("spans", base_spans(text))
-    with_entities = reliable_checkpoint(
-        docs.select(text.alias("text")).select("text", base_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-        .select("text", F.transform("spans", lambda s: s["value"]).alias("entities"))
-    )
-    terms = reliable_checkpoint(disclosing_terms(docs, with_entities, disclosure, least_lines))
+    with_entities = reliable_checkpoint(docs.select(text.alias("text")).where(F.size(base_spans(F.col("text"))) > 0))
+    terms = reliable_checkpoint(disclosing_terms(docs, with_entities, disclosure, least_lines).select("term").distinct())
     n_terms = terms.count()
     if n_terms == 0:
         return based
     if n_terms <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    exact = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])"), F.col("term"), F.lit(r"(?![\p{L}\p{N}])"))
-    named = (
-        with_entities.distinct()
-        .select("text", F.explode("entities").alias("_entity"))
-        .join(terms, F.col("_entity") == F.col("entity"))
-        .select("text", "term")
-        .distinct()
-        .select(F.sha2("text", 256).alias("_text_id"), occurrences(F.col("text"), exact, len(PATTERNS)).alias("_found"))
+    # Texts with equal hashes would only be searched for each other's terms as well.
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+    holding = saved(
+        docs.select(F.xxhash64(text).alias("_text_id"), F.explode(words).alias("term"))
+        .join(terms, "term")
         .groupBy("_text_id")
-        .agg(F.array_sort(F.flatten(F.collect_list("_found"))).alias("_terms"))
+        .agg(F.array_join(F.collect_set("term"), "|").alias("_any")),
+        "text-terms",
     )
-    # Only texts with base spans can have terms; the others skip the digest.
-    text_id = F.when(F.size("spans") > 0, F.sha2(text, 256))
-    joined = based.withColumn("_id", text_id).join(named, F.col("_id") == F.col("_text_id"), "left")
+    joined = based.withColumn("_id", F.xxhash64(text)).join(holding, F.col("_id") == F.col("_text_id"), "left")
+    exact = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("_any"), F.lit(r")(?![\p{L}\p{N}])"))
+    joined = joined.withColumn("_terms", F.when(F.col("_any").isNotNull(), occurrences(text, exact, len(PATTERNS))))
     outside = F.filter(
         F.coalesce("_terms", F.array().cast(f"array<{SPAN}>")),
         lambda term: ~F.exists("spans", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])),
     )
-    return joined.withColumn("spans", F.concat("spans", outside)).drop("_id", "_text_id", "_terms")
+    return joined.withColumn("spans", F.concat("spans", outside)).drop("_id", "_text_id", "_any", "_terms")
 
 
 def span_list(spans: Column) -> Column:

@@ -114,14 +114,15 @@ def test_terms_that_disclose_an_entity(spark):
     # Made-up address that always comes with the same unusual name.
     rng = random.Random(6)
     texts = [f"the {w} of zorblax wrote jo@ex.org the {w}" for w in ("letter", "notes", "report", "answer")]
-    texts += ["the " + corpus.sentence(rng, 8) for _ in range(60)] + ["zorblax is not flagged where the address is absent"]
+    texts += ["the " + corpus.sentence(rng, 8) for _ in range(60)] + ["Zorblax is flagged where the address is absent"]
     found = personal_data.find_personal_data(corpus.frame(spark, texts))
     rows = {r["doc_id"]: r for r in found.select("doc_id", "spans", personal_data.redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
     for i in range(4):
         assert "zorblax" in [s["value"] for s in rows[i]["spans"]]
         assert "the" not in [s["value"] for s in rows[i]["spans"]]
         assert "<email>" in rows[i]["clean"] and "<term>" in rows[i]["clean"] and "zorblax" not in rows[i]["clean"]
-    assert not rows[64]["spans"]
+    assert [(s["start"], s["end"], s["value"]) for s in rows[64]["spans"]] == [(0, 7, "Zorblax")]
+    assert not any(rows[i]["spans"] for i in range(4, 64))
 
 
 def test_languages_of_held_out_documents(spark, data_dir):
