@@ -160,7 +160,9 @@ def _grow(features: dict[str, np.ndarray], poor: np.ndarray) -> Rule:
                     if hits:
                         worth = hits * (np.log2(hits / covered.sum()) - before)
                         if worth > gain + 1e-9:
-                            best, gain = Condition(name, above, float(threshold)), worth
+                            # Halfway to the next value, to leave room on both sides.
+                            middle = (threshold + own[high].min()) / 2 if high.any() else threshold
+                            best, gain = Condition(name, above, float(middle)), worth
         if best is None:
             break
         rule.append(best)
