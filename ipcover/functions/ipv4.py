@@ -102,3 +102,28 @@ def network_of(ip: Column | str, prefix_len: Column | str) -> Column:
 def block_size(prefix_len: Column | str) -> Column:
     """Number of addresses in a CIDR block, ``2 ** (32 - prefix_len)``."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), (F.lit(32) - _col(prefix_len)).cast("int"))
+
+
+def cidr_blocks(lo: Column | str, hi: Column | str) -> Column:
+    """The fewest CIDR blocks that make up ``lo .. hi``: an array of ``network, prefix_len``.
+
+    A block of ``2**k`` addresses belongs to them when it fits while its twice
+    as large parent does not.  That leaves at most one block of each size at
+    either end of the range: where the first whole block is an odd one, and
+    where the last whole block is an even one.
+    """
+    start, end = _col(lo).cast("long"), _col(hi).cast("long") + 1
+    block = "struct<network:bigint,prefix_len:int>"
+
+    def at_size(k: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(1).cast("long"), k)
+        first = F.call_function("shiftright", start + size - 1, k)
+        after = F.call_function("shiftright", end, k)
+        length = (F.lit(32) - k).alias("prefix_len")
+        left = F.when((first < after) & (first % 2 == 1), F.struct((first * size).alias("network"), length))
+        right = F.when((first < after) & (after % 2 == 1), F.struct(((after - 1) * size).alias("network"), length))
+        return F.array(left.cast(block), right.cast(block))
+
+    # The largest size that can fit has as many bits as the number of addresses.
+    sizes = F.sequence(F.lit(0), F.length(F.bin(end - start)) - 1)
+    return F.filter(F.flatten(F.transform(sizes, at_size)), lambda b: b.isNotNull())

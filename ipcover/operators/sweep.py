@@ -180,6 +180,7 @@ def sweep(
     cuts: Sequence[int],
     keys: Sequence[str] = (),
     keep_bucket: bool = False,
+    ids: str | None = None,
 ) -> DataFrame:
     """Ordered sweep over distinct positions.
 
@@ -194,6 +195,12 @@ def sweep(
 
     Ranks and neighbours are taken over the whole key, not per bucket.
 
+    With ``ids``, the name of a column that holds the exclusive or of the ids
+    of all rows that start or end at ``pos``, the result also has ``held``: the
+    exclusive or of the ids of the rows that contain the address.  Where the
+    depth is one, that is the id of the covering row.  Unlike a sum it cannot
+    overflow.
+
     With ``keep_bucket`` the output keeps ``_bucket`` (and ``_group``, the
     struct of the keys, when there are keys).  An input that already has
     them (the output of an earlier sweep with the same cuts and keys) keeps
@@ -221,6 +228,7 @@ def sweep(
         F.count(F.lit(1)).alias("_b_rows"),
         F.min("pos").alias("_b_first"),
         F.min_by("delta", "pos").alias("_b_first_delta"),
+        *([F.bit_xor(ids).alias("_b_ids")] if ids else []),
     )
     # Buckets rise with their first position.  Ordering by it makes the summary
     # read the position column always, as the window does, so that both read
@@ -234,6 +242,7 @@ def sweep(
         F.coalesce(F.sum("_b_rows").over(before), F.lit(0)).alias("_rows_before"),
         F.lead("_b_first").over(ws).alias("_next_first"),
         F.lead("_b_first_delta").over(ws).alias("_next_first_delta"),
+        *([F.coalesce(F.bit_xor("_b_ids").over(before), F.lit(0)).alias("_ids_carry")] if ids else []),
     )
 
     w = Window.partitionBy(*part, "_bucket").orderBy("pos")
@@ -247,6 +256,7 @@ def sweep(
         F.row_number().over(w).alias("_local_rank"),
         F.lead("pos").over(w).alias("_lead_pos"),
         F.lead("delta").over(w).alias("_lead_delta"),
+        *([F.bit_xor(ids).over(running).alias("_local_ids")] if ids else []),
     )
     joined = _join_summary(local, summary, keyed)
     out = joined.select(
@@ -257,6 +267,7 @@ def sweep(
         (F.col("_rows_before") + F.col("_local_rank")).alias("boundary_no"),
         F.coalesce(F.col("_lead_pos"), F.col("_next_first")).alias("next_pos"),
         F.coalesce(F.col("_lead_delta"), F.col("_next_first_delta")).alias("_next_delta"),
+        *([F.col("_ids_carry").bitwiseXOR(F.col("_local_ids")).alias("held")] if ids else []),
     )
     return out.select(
         *passthrough,
@@ -266,6 +277,7 @@ def sweep(
         "next_pos",
         F.when(F.col("next_pos").isNotNull(), F.col("depth") + F.col("_next_delta")).alias("next_depth"),
         "boundary_no",
+        *(["held"] if ids else []),
     )
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ipcover.config import fresh_dir, reliable_checkpoint
 from ipcover.functions.ipv4 import format_ipv4
 from ipcover.functions.ipv6 import text_from_key
-from ipcover.operators import addresses, coverage, generate, ipv6, ranges
+from ipcover.operators import addresses, blocks, coverage, generate, ipv6, ownership, ranges
 from ipcover.sources import jdbc, memory, search, text
 
 
@@ -56,6 +56,35 @@ def exclusive_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.exclusive_ranges(_ranges(spark, tables_dir))
 
 
+def exclusive_share_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each range belongs to it alone; ranges with 0 are redundant."""
+    return ownership.exclusive_share(_ranges(spark, tables_dir))
+
+
+def exclusive_cidr_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exclusive address space as the fewest CIDR blocks, as filter lists take it."""
+    return blocks.exclusive_cidr_blocks(_ranges(spark, tables_dir))
+
+
+def shared_space_by_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two owners, how many addresses both claim."""
+    return ownership.shared_space(_ranges(spark, tables_dir))
+
+
+def resolve_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat lookup table: each covered address with the most specific range around it."""
+    runs = blocks.resolve_overlaps(_ranges(spark, tables_dir))
+    return runs.select(
+        format_ipv4("lo").alias("range_begin"), format_ipv4("hi").alias("range_end"), "range_id", "owner_as"
+    )
+
+
+def match_addresses_to_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most specific block around each host address, and so its owner."""
+    hosts = _hosts(spark, tables_dir).select("host_id", "ip")
+    return blocks.match_addresses(hosts, table(spark, tables_dir, "net_blocks"))
+
+
 def exclusive_ranges_from_memory(spark: SparkSession, tables_dir: str, show: int = 20) -> DataFrame:
     """Exclusive ranges of pairs already held as a table, validated strictly.
 

@@ -330,3 +330,50 @@ WITH v AS (SELECT scan_id, {_V6_VALUE} AS start, UNNEST(range(0, span + 1, CAST(
 w AS (SELECT scan_id, {_wrap_add("start", "CAST(off AS UHUGEINT)")} AS x FROM v)
 SELECT scan_id, {_v6_text_of("x")} AS addr FROM w
 """
+
+EXCLUSIVE_SHARE_BY_RANGE = f"""
+WITH {_sweep("SELECT lo, hi FROM addr_ranges")},
+x AS (SELECT lo, hi FROM s WHERE depth = 1 AND hi IS NOT NULL)
+SELECT a.range_id, a.hi - a.lo + 1 AS addresses,
+       CAST(COALESCE(SUM(x.hi - x.lo + 1), 0) AS BIGINT) AS exclusive_addresses, COUNT(x.lo) AS pieces
+FROM addr_ranges a LEFT JOIN x ON a.lo <= x.lo AND x.hi <= a.hi
+WHERE a.lo <= a.hi GROUP BY a.range_id, a.lo, a.hi
+"""
+
+MATCH_ADDRESSES_TO_BLOCKS = f"""
+WITH h AS (SELECT row_number() OVER () AS n, host_id, {_parsed("addr")} AS ip FROM host_addrs),
+b AS (SELECT * FROM net_blocks WHERE ip IS NOT NULL AND prefix_len BETWEEN 0 AND 32)
+SELECT h.host_id, h.ip, b.block_id, b.owner_as, b.prefix_len
+FROM h LEFT JOIN b ON (h.ip >> (32 - b.prefix_len)) = (b.ip >> (32 - b.prefix_len))
+WHERE h.ip IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY h.n ORDER BY b.prefix_len DESC, b.block_id) = 1
+"""
+
+# Each owner's ranges as separate runs, then every two runs that overlap.
+SHARED_SPACE_BY_OWNERS = """
+WITH r AS (SELECT owner_as AS o, lo, hi, MAX(hi) OVER (PARTITION BY owner_as ORDER BY lo, hi
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+           FROM addr_ranges WHERE lo <= hi),
+g AS (SELECT *, COUNT(CASE WHEN reached IS NULL OR lo > reached + 1 THEN 1 END)
+                  OVER (PARTITION BY o ORDER BY lo, hi ROWS UNBOUNDED PRECEDING) AS run FROM r),
+m AS (SELECT o, MIN(lo) AS lo, MAX(hi) AS hi FROM g GROUP BY o, run)
+SELECT a.o AS owner_a, b.o AS owner_b,
+       CAST(SUM(LEAST(a.hi, b.hi) - GREATEST(a.lo, b.lo) + 1) AS BIGINT) AS shared_addresses
+FROM m a JOIN m b ON a.lo <= b.hi AND b.lo <= a.hi
+WHERE a.o < b.o OR (a.o IS NOT NULL AND b.o IS NULL)
+GROUP BY ALL
+"""
+
+# The smallest range around every segment; equal neighbours are joined.
+RESOLVE_OVERLAPS = f"""
+WITH {_sweep("SELECT lo, hi FROM addr_ranges")},
+w AS (SELECT s.lo, s.hi, MIN({{'size': a.hi - a.lo, 'id': a.range_id, 'owner': a.owner_as}}) AS best
+      FROM s JOIN addr_ranges a ON a.lo <= s.lo AND s.hi <= a.hi
+      WHERE s.depth > 0 AND a.lo <= a.hi GROUP BY ALL),
+c AS (SELECT *, CASE WHEN LAG(hi) OVER (ORDER BY lo) = lo - 1 AND LAG(best.id) OVER (ORDER BY lo) = best.id
+                     THEN 0 ELSE 1 END AS starts FROM w),
+n AS (SELECT *, SUM(starts) OVER (ORDER BY lo ROWS UNBOUNDED PRECEDING) AS run FROM c)
+SELECT {_dotted("MIN(lo)")} AS range_begin, {_dotted("MAX(hi)")} AS range_end,
+       best.id AS range_id, best.owner AS owner_as
+FROM n GROUP BY run, best
+"""
