@@ -14,6 +14,8 @@ Tables:
 - ``host_addrs``: dotted addresses ``host_id, addr, seen_at``;
 - ``host_octets``: addresses as octets ``host_id, a, b, c, d``;
 - ``scan_plans``: stepped ranges ``plan_id, lo, hi, step``;
+- ``range_deliveries``: stored text ranges with the time they arrived
+  ``entry_id, loaded_at, ipfr, ipto``;
 - ``v6_blocks``: IPv6 blocks ``block_id, g1 .. g8, prefix_len``;
 - ``v6_prefixes``: short IPv6 prefixes ``prefix_id, lead_groups, prefix_len``;
 - ``v6_scans``: stepped IPv6 ranges ``scan_id, g1 .. g8, span, step``.
@@ -31,7 +33,9 @@ from ipcover.config import fresh_dir, reliable_checkpoint
 from ipcover.functions.ipv4 import format_ipv4
 from ipcover.functions.ipv6 import text_from_key
 from ipcover.operators import addresses, blocks, coverage, generate, ipv6, ownership, ranges
+from ipcover.plans import incremental
 from ipcover.sources import jdbc, memory, search, text
+from ipcover.sources.increments import GrowingTable
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -486,6 +490,35 @@ def list_stored_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jdbc.list_stored_ranges(table(spark, tables_dir, "range_feed"))
 
 
+# Runs that take only what is new.
+
+# Loads after which the table is taken up to date; the last run takes the rest.
+RUN_STOPS = ["2026-11-01 00:00:00+00:00", "2026-12-01 00:00:00+00:00", None]
+
+
+def land_new_ranges(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The landed table after a run per stop, each of which took only the deliveries since the last."""
+    landed = GrowingTable(spark, path or fresh_dir(spark, "range_deliveries"))
+    for until in RUN_STOPS:
+        landed.land_new(table(spark, tables_dir, "range_deliveries"), until)
+    landed.counts().orderBy("run_no").show()
+    return landed.landed()
+
+
+def incremental_run(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Reports of the regular run: rows landed, size of the result and what changed in it."""
+    return incremental.run_increments(spark, table(spark, tables_dir, "range_deliveries"), RUN_STOPS, path=path)
+
+
+def publish_changed_documents(
+    spark: SparkSession, tables_dir: str, published_until: str = "2026-12-01 00:00:00+00:00", path: str | None = None
+) -> DataFrame:
+    """Actions that bring an index of the ranges loaded until then up to date."""
+    published = search.PublishedResult(spark, path or fresh_dir(spark, "published"))
+    published.publish(exclusive_ranges_as_of(spark, tables_dir, published_until), "ip-ranges")
+    return published.publish(exclusive_ranges(spark, tables_dir), "ip-ranges")
+
+
 # Results and publishing.
 
 

@@ -377,3 +377,42 @@ SELECT {_dotted("MIN(lo)")} AS range_begin, {_dotted("MAX(hi)")} AS range_end,
        best.id AS range_id, best.owner AS owner_as
 FROM n GROUP BY run, best
 """
+
+# Three runs, told apart by the time of arrival.
+LAND_NEW_RANGES = f"""
+SELECT entry_id,
+       CASE WHEN loaded_at <= TIMESTAMP '2026-11-01 00:00:00' THEN 1
+            WHEN loaded_at <= TIMESTAMP '2026-12-01 00:00:00' THEN 2 ELSE 3 END AS run_no,
+       lo, hi
+FROM (SELECT *, {_parsed("ipfr")} AS lo, {_parsed("ipto")} AS hi FROM range_deliveries)
+WHERE lo <= hi
+"""
+
+
+def _exclusive(name: str, ranges: str) -> str:
+    return f"""{name} AS (WITH {_sweep(ranges)}
+SELECT {_dotted("lo")} AS range_begin, {_dotted("hi")} AS range_end FROM s WHERE depth = 1 AND hi IS NOT NULL)"""
+
+
+_DELIVERED = f"(SELECT loaded_at, {_parsed('ipfr')} AS lo, {_parsed('ipto')} AS hi FROM range_deliveries)"
+_NOVEMBER, _DECEMBER = (f"loaded_at <= TIMESTAMP '2026-{m}-01 00:00:00'" for m in (11, 12))
+
+
+def _report(run: int, taken: str, result: str, earlier: str) -> str:
+    return f"""SELECT {run} AS run_no, COUNT(*) FILTER (lo <= hi) AS landed,
+       COUNT(*) FILTER (lo IS NULL OR hi IS NULL) AS quarantined, COUNT(*) FILTER (lo > hi) AS reversed,
+       (SELECT COUNT(*) FROM {result}) AS result_rows,
+       (SELECT COUNT(*) FROM (FROM {result} EXCEPT FROM {earlier})) AS added,
+       (SELECT COUNT(*) FROM (FROM {earlier} EXCEPT FROM {result})) AS removed
+FROM {_DELIVERED} WHERE {taken}"""
+
+
+INCREMENTAL_RUN = f"""
+WITH {_exclusive("r0", f"SELECT lo, hi FROM {_DELIVERED} WHERE false")},
+{_exclusive("r1", f"SELECT lo, hi FROM {_DELIVERED} WHERE {_NOVEMBER}")},
+{_exclusive("r2", f"SELECT lo, hi FROM {_DELIVERED} WHERE {_DECEMBER}")},
+{_exclusive("r3", f"SELECT lo, hi FROM {_DELIVERED}")}
+{_report(1, _NOVEMBER, "r1", "r0")}
+UNION ALL {_report(2, f"{_DECEMBER} AND NOT {_NOVEMBER}", "r2", "r1")}
+UNION ALL {_report(3, f"NOT {_DECEMBER}", "r3", "r2")}
+"""
