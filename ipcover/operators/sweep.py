@@ -41,6 +41,9 @@ KLL_MAX_SIZE = 16_384
 # Input bytes per sweep bucket when the input size is known.
 BYTES_PER_BUCKET = 4 << 20
 
+# Positions sampled per bucket where no quantile sketch exists for their type.
+SAMPLED_PER_BUCKET = 32
+
 # Column holding the struct of a keyed sweep's key columns.
 GROUP = "_group"
 
@@ -110,6 +113,19 @@ def quantile_cut_points(df: DataFrame, column: str, buckets: int) -> list[int]:
     return sorted({int(v) for v in values if v is not None})
 
 
+def sampled_cut_points(df: DataFrame, column: str, buckets: int) -> list:
+    """Cut points for positions of any type that sorts, such as binary keys.
+
+    Taken from the distinct positions with the smallest hashes, an even sample
+    of ``SAMPLED_PER_BUCKET`` per bucket, which is all that reaches the driver.
+    """
+    if buckets <= 1:
+        return []
+    distinct = df.select(column).distinct()
+    sample = sorted(r[0] for r in distinct.orderBy(F.xxhash64(column)).limit(SAMPLED_PER_BUCKET * buckets).collect())
+    return sorted({sample[i * len(sample) // buckets] for i in range(1, buckets)}) if sample else []
+
+
 def bucket_of(pos: Column, cuts: Sequence[int]) -> Column:
     """Bucket index of ``pos``: the number of cut points not greater than it.
 
@@ -144,7 +160,7 @@ def with_bucket(df: DataFrame, pos: str, cuts: Sequence[int], name: str = "_buck
         return df.withColumn(name, bucket_of(F.col(pos), cuts))
     # One array literal (a NumPy array becomes a single constant, not an
     # expression per element), probed at a computed index each step.
-    table = F.lit(np.array(cuts, dtype=np.int64))
+    table = F.lit(np.array(cuts, dtype=np.int64)) if isinstance(cuts[0], int) else F.array(*map(F.lit, cuts))
     step = 1 << (len(cuts).bit_length() - 1)
     out = df.withColumn(name, F.lit(0))
     while step >= 1:

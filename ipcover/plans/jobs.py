@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ipcover.config import fresh_dir, reliable_checkpoint
 from ipcover.functions.ipv4 import format_ipv4
 from ipcover.functions.ipv6 import text_from_key
-from ipcover.operators import addresses, blocks, coverage, generate, ipv6, ownership, ranges
+from ipcover.operators import addresses, blocks, coverage, coverage6, generate, ipv6, ownership, ranges
 from ipcover.plans import incremental
 from ipcover.sources import jdbc, memory, search, text
 from ipcover.sources.increments import GrowingTable
@@ -454,6 +454,15 @@ def expand_ranges6(spark: SparkSession, tables_dir: str, max_rows: int | None =
     )
 
 
+def exclusive_ranges6(spark: SparkSession, tables_dir: str, shortest: int = 20) -> DataFrame:
+    """IPv6 addresses that exactly one block holds; blocks shorter than ``shortest`` bits don't count.
+
+    Shorter prefixes are default and aggregate routes, under which nothing would be exclusive.
+    """
+    blocks6 = table(spark, tables_dir, "v6_blocks").where(F.col("prefix_len") >= shortest)
+    return coverage6.exclusive_ranges6(ipv6.cidr6_to_ranges(blocks6))
+
+
 def sort_addresses6(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid IPv6 addresses numbered in ascending 128-bit order."""
     return ipv6.sort_addresses6(table(spark, tables_dir, "v6_blocks"))
