@@ -163,7 +163,8 @@ def boundary_counts(ranges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def _counted_sweep(ranges: DataFrame, buckets: int | None, cuts: Sequence[int] | None) -> DataFrame:
     plan = CoveragePlan(ranges, buckets=buckets, cuts=cuts)
     counts = boundary_counts(ranges).withColumn("delta", F.col("begins") - F.col("ends"))
-    return sweep(counts, plan.cuts)
+    # Something begins or ends at every boundary.
+    return sweep(counts, plan.cuts, one_per_row=F.least(F.col("begins") + F.col("ends"), F.lit(1)))
 
 
 def boundary_rank(ranges: DataFrame, buckets: int | None = None, cuts: Sequence[int] | None = None) -> DataFrame:

@@ -109,12 +109,12 @@ def expand_ranges6(
     """
     ok = _scan_valid()
     # Exact integer division: a 64-bit span does not fit a double exactly.
-    reached = F.floor(F.col("span").cast("decimal(20,0)") / F.col("step").cast("decimal(20,0)")).cast("long") + 1
+    reached = F.floor(F.col("span").cast("decimal(20,0)") / F.col("step").cast("decimal(20,0)")) + 1
     valid = scans.where(ok).select(
         id_col,
         *GROUPS,
         F.col("step").cast("long").alias("_step"),
-        reached.alias("_reached"),
+        reached.cast("long").alias("_reached"),
     )
     total = count_expansion(scans, ok, reached, max_rows, on_left_out)
     expanded = expand_offsets(valid, F.col("_reached"), [id_col], expansion_tasks(scans, total))

@@ -197,6 +197,7 @@ def sweep(
     keys: Sequence[str] = (),
     keep_bucket: bool = False,
     ids: str | None = None,
+    one_per_row: Column | None = None,
 ) -> DataFrame:
     """Ordered sweep over distinct positions.
 
@@ -217,6 +218,11 @@ def sweep(
     depth is one, that is the id of the covering row.  Unlike a sum it cannot
     overflow.
 
+    ``one_per_row`` is an expression that is 1 on every row.  When the caller
+    leaves the depths out and reads other columns, one made of those columns
+    lets the bucket summary read what the window reads, so that one shuffle
+    serves both.
+
     With ``keep_bucket`` the output keeps ``_bucket`` (and ``_group``, the
     struct of the keys, when there are keys).  An input that already has
     them (the output of an earlier sweep with the same cuts and keys) keeps
@@ -241,7 +247,7 @@ def sweep(
 
     summary = data.groupBy(*part, "_bucket").agg(
         F.sum("delta").alias("_b_sum"),
-        F.count(F.lit(1)).alias("_b_rows"),
+        (F.count(F.lit(1)) if one_per_row is None else F.sum(one_per_row)).alias("_b_rows"),
         F.min("pos").alias("_b_first"),
         F.min_by("delta", "pos").alias("_b_first_delta"),
         *([F.bit_xor(ids).alias("_b_ids")] if ids else []),

@@ -110,6 +110,33 @@ def test_database_round_trip(spark):
     assert sorted(tuple(r) for r in result.collect()) == sorted(tuple(r) for r in exclusive_ranges(ranges).collect())
 
 
+@pytest.mark.parametrize("mode", ["append", "replace"])
+def test_a_failing_load_in_one_transaction_changes_nothing(spark, mode):
+    url = derby(spark)
+    run_sql(spark, url, "CREATE TABLE ranges (ipFr VARCHAR(64) CHECK (ipFr <> '0.0.1.244'), ipTo VARCHAR(64))")
+    before = spark.createDataFrame([(1, 2), (3, 4)], "lo long, hi long")
+    jdbc.write_text_ranges(before, url, "ranges", mode="append", single_transaction=True)
+    # The table refuses one row in the middle of the load.
+    refused = spark.range(1000).selectExpr("id as lo", "id as hi")
+    with pytest.raises(Exception, match="constraint"):
+        jdbc.write_text_ranges(refused, url, "ranges", mode=mode, single_transaction=True)
+    stored = jdbc.read_text_ranges(spark, url, "ranges")
+    assert sorted(tuple(r) for r in stored.collect()) == [("0.0.0.1", "0.0.0.2"), ("0.0.0.3", "0.0.0.4")]
+    loaded = refused.where("lo > 500")
+    jdbc.write_text_ranges(loaded, url, "ranges", mode=mode, single_transaction=True)
+    assert stored.count() == 499 + (2 if mode == "append" else 0)
+    # No table of a load is left behind.
+    conn = spark._jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        tables = conn.getMetaData().getTables(None, "APP", None, None)
+        names = []
+        while tables.next():
+            names.append(tables.getString("TABLE_NAME"))
+    finally:
+        conn.close()
+    assert names == ["RANGES"]
+
+
 def test_database_numeric_split(spark):
     url = derby(spark)
     run_sql(spark, url, "CREATE TABLE ranges (id INT, ipFr VARCHAR(64), ipTo VARCHAR(64))")
@@ -122,7 +149,7 @@ def test_database_numeric_split(spark):
 
 
 def test_split_predicates_cover_everything():
-    preds = jdbc.text_split_predicates("ipFr", ["3", "7"])
+    preds = jdbc.text_split_predicates('"ipFr"', ["3", "7"])
     assert preds == ['"ipFr" < \'3\'', '"ipFr" >= \'3\' AND "ipFr" < \'7\'', '"ipFr" >= \'7\'', '"ipFr" IS NULL']
 
 

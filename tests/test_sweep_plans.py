@@ -14,6 +14,7 @@ from ipcover.plans import jobs
         "exclusive_ranges_by_owner",
         "exclusive_coverage_by_owner",
         "exclusive_ranges_by_network",
+        "boundary_rank",
         "running_depth",
         "next_boundary",
         "merge_covered_ranges",
