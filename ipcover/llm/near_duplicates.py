@@ -7,9 +7,12 @@ Documents that share a key are candidates, and every link is confirmed on the
 full shingle sets.
 
 Large groups are not compared pair by pair.  Documents with equal sets count as
-one.  Then every key's documents are first compared with a few of them only
-(hubs), and the links found join most of each group into a component.  What is
-left, candidates of different components, is compared in full.
+one.  Every key has a hub, the document that shares most keys with others and
+so stands near the middle of its group, and all documents of the key are
+compared with the hub.  That links most of a group.  A document that is not
+linked to its hub may still be linked to others around it.  These few are
+compared with the rest of the group by what sets each apart from the hub, which
+gives exact similarities without the full sets.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ipcover.config import reliable_checkpoint
 from ipcover.llm.components import connected_components
+from ipcover.llm.rows import packed, saved, unpacked
 from ipcover.llm.shingles import WORDS_PER_SHINGLE, mix, shingle_hashes
 
 SIMILARITY_PERCENT = 75
@@ -32,15 +36,8 @@ HALVES = 8
 HALF_WIDTH = 2
 MINHASHES = 2 * HALVES * HALF_WIDTH
 
-# Hubs per key, each the first document of the key in another random order.
-# Members of a large group may be linked with some of the group only; the same
-# few documents lead most of its keys, so the pairs stay few.
-HUBS = 1
-
-# Candidates outside a common component must agree in this many minhashes to be
-# compared in full: four standard deviations below what a link has on average,
-# a smaller loss than that of the table keys themselves.
-LEAST_AGREEING = 14
+# Documents not linked to their hub that one task compares with the hub's group.
+UNLINKED_PER_TASK = 256
 
 _SEEDS = mix(np.arange(1, 2 * MINHASHES + 1, dtype=np.uint64))
 _FACTORS, _OFFSETS = _SEEDS[:MINHASHES] | np.uint64(1), _SEEDS[MINHASHES:]
@@ -101,34 +98,38 @@ def table_keys(minhashes: Column) -> Column:
     )
 
 
-def _sizes_allow(a: Column, b: Column) -> Column:
-    """Whether two set sizes leave room for the similarity."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY_PERCENT
+def _alike(common: Column, a: Column, b: Column) -> Column:
+    """Whether sets of ``a`` and ``b`` shingles with so many in common reach the similarity."""
+    # ``common`` stands here once, as it may be dear to compute.
+    return common * (100 + SIMILARITY_PERCENT) >= (a + b) * SIMILARITY_PERCENT
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> DataFrame:
-    """The ``a, b`` pairs whose full shingle sets reach the similarity."""
+def shingle_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``id, shingles``: the full shingle set of every document in ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [_signed(shingle_hashes(text.as_py(), words)) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"]
+                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
             )
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id"), "left_semi")
-    sets = reliable_checkpoint(texts.mapInArrow(run, "doc_id long, shingles array<long>"))
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_first"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_second"))
-    common = F.size(F.array_intersect("_first", "_second"))
-    union = F.size("_first") + F.size("_second") - common
-    return (
-        pairs.join(first, "a")
-        .join(second, "b")
-        .where(common * 100 >= union * SIMILARITY_PERCENT)
-        .select("a", "b")
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
+    return texts.mapInArrow(run, "id long, shingles array<long>")
+
+
+def hub_groups(classes: DataFrame) -> DataFrame:
+    """``id, hub`` of every document that shares a key with others: the hubs of its keys."""
+    keyed = classes.select(F.explode(table_keys(F.col("minhashes"))).alias("key"), F.col("first_id").alias("id"))
+    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = saved(keyed.join(counts.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key")).drop("_key"), "shared-keys")
+    weights = shared.groupBy("id").agg(F.sum("members").alias("weight")).withColumnRenamed("id", "_id")
+    weighed = shared.join(weights, F.col("id") == F.col("_id")).select("key", "id", "weight")
+    # Equal weights are told apart by a hash, so that one document leads many keys.
+    hubs = weighed.groupBy("key").agg(
+        F.max(F.struct("weight", F.xxhash64("id").alias("_mix"), "id")).getField("id").alias("hub")
     )
+    return shared.join(hubs.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key")).select("id", "hub").distinct().where("id != hub")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> DataFrame:
@@ -146,61 +147,82 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> Da
         .groupBy("n_shingles", "set_hash")
         .agg(F.min("doc_id").alias("first_id"), F.first("minhashes").alias("minhashes"))
     )
-    keyed = classes.select(F.explode(table_keys(F.col("minhashes"))).alias("key"), F.col("first_id").alias("id"))
-    hubs = (
-        keyed.groupBy("key")
+    members = saved(hub_groups(classes), "hub-groups")
+    wanted = members.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+    sets = saved(shingle_sets(wanted, docs, words), "shingle-sets")
+    own, of_hub = sets, sets.select(F.col("id").alias("hub"), F.col("shingles").alias("_hub"))
+    common = F.size(F.array_intersect("shingles", "_hub"))
+    compared = saved(
+        members.join(own, "id").join(of_hub, "hub").select(
+            "id", "hub", _alike(common, F.size("shingles"), F.size("_hub")).alias("linked")
+        ),
+        "hub-links",
+    )
+    links = compared.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    found = connected_components(links)
+
+    # Groups with a document that is not linked to the hub, and others it could be linked to.
+    owner = F.coalesce("component", "id").alias("owner")
+    owned = compared.join(found, F.col("id") == F.col("node"), "left").select("id", "hub", "linked", owner)
+    open_hubs = (
+        owned.groupBy(F.col("hub").alias("_open"))
         .agg(
-            F.min("id").alias("_low"),
-            F.max("id").alias("_high"),
-            *(F.min_by("id", F.xxhash64("id", F.lit(n))).alias(f"_hub{n}") for n in range(HUBS)),
+            F.min("owner").alias("_low"),
+            F.max("owner").alias("_high"),
+            F.ceil(F.count(F.when(~F.col("linked"), 1)) / UNLINKED_PER_TASK).cast("int").alias("tasks"),
         )
         .where("_low < _high")
-        .select(F.col("key").alias("_key"), F.array(*(f"_hub{n}" for n in range(HUBS))).alias("hubs"))
+        .select("_open", "tasks")
     )
-    shared = reliable_checkpoint(keyed.join(hubs, F.col("key") == F.col("_key")).select("key", "id", "hubs"))
-    sizes = classes.select("first_id", "n_shingles", "minhashes")
-    left, right = (sizes.select(*(F.col(c).alias(f"_{side}_{c}") for c in sizes.columns)) for side in "ab")
-
-    pairs = (
-        shared.select("id", F.explode("hubs").alias("hub"))
-        .where("id != hub")
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        .distinct()
-        .join(left.drop("_a_minhashes"), F.col("a") == F.col("_a_first_id"))
-        .join(right.drop("_b_minhashes"), F.col("b") == F.col("_b_first_id"))
-        .where(_sizes_allow(F.col("_a_n_shingles"), F.col("_b_n_shingles")))
-        .select("a", "b")
+    apart = (
+        owned.join(open_hubs, F.col("hub") == F.col("_open"))
+        .join(own, "id")
+        .join(of_hub, "hub")
+        .select(
+            "id",
+            "hub",
+            "linked",
+            "owner",
+            "tasks",
+            F.size("_hub").alias("n_hub"),
+            F.array_except("_hub", "shingles").alias("lost"),
+            F.array_except("shingles", "_hub").alias("gained"),
+        )
     )
-    links = reliable_checkpoint(confirmed(reliable_checkpoint(pairs), docs, words))
-    found = connected_components(links)
-
-    # Keys whose documents are not all in one component yet.
-    owner = F.coalesce("component", "id").alias("owner")
-    owned = shared.join(found, F.col("id") == F.col("node"), "left").select("key", "id", owner)
-    split = owned.groupBy("key").agg(F.min("owner").alias("_low"), F.max("owner").alias("_high")).where("_low < _high")
-    open_rows = (
-        owned.join(split.select(F.col("key").alias("_key")), F.col("key") == F.col("_key"), "left_semi")
-        .join(sizes, F.col("id") == F.col("first_id"))
-        .select("key", "id", "owner", "n_shingles", "minhashes")
+    apart = saved(apart, "hub-differences")
+    # The unlinked documents of a large group are dealt over tasks that each see the whole group.
+    dealt = apart.where("not linked").withColumn("task", F.pmod(F.xxhash64("id"), F.col("tasks")).cast("int"))
+    whole = apart.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+    # An explicit number of partitions: the rows are few and small, but comparing them is work.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one, two = (
+        t.select(*(F.col(c).alias(f"_{side}_{c}") for c in t.columns)).repartition(tasks, f"_{side}_hub", f"_{side}_task")
+        for side, t in (("a", dealt), ("b", whole))
     )
-    open_rows = reliable_checkpoint(open_rows)
-    one, two = (open_rows.select(*(F.col(c).alias(f"_{side}_{c}") for c in open_rows.columns)) for side in "ab")
-    agreeing = F.aggregate(
-        F.zip_with("_a_minhashes", "_b_minhashes", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x
+
+    def size(side: str) -> Column:
+        return F.col(f"_{side}_n_hub") - F.size(f"_{side}_lost") + F.size(f"_{side}_gained")
+
+    # Sizes allow the similarity at most with this many in common.
+    possible = _alike(F.least(size("a"), size("b")), size("a"), size("b"))
+    both_have = (
+        F.col("_a_n_hub")
+        - F.size("_a_lost")
+        - F.size("_b_lost")
+        + F.size(F.array_intersect("_a_lost", "_b_lost"))
+        + F.size(F.array_intersect("_a_gained", "_b_gained"))
     )
-    rest = (
+    more = (
         one.join(
             two,
-            (F.col("_a_key") == F.col("_b_key"))
-            & (F.col("_a_id") < F.col("_b_id"))
+            (F.col("_a_hub") == F.col("_b_hub"))
+            & (F.col("_a_task") == F.col("_b_task"))
             & (F.col("_a_owner") != F.col("_b_owner"))
-            & _sizes_allow(F.col("_a_n_shingles"), F.col("_b_n_shingles"))
-            & (agreeing >= LEAST_AGREEING),
-        )
-        .select(F.col("_a_id").alias("a"), F.col("_b_id").alias("b"))
-        .distinct()
+            & (F.col("_b_linked") | (F.col("_a_id") < F.col("_b_id")))
+            & possible
+            & _alike(both_have, size("a"), size("b")),
+        ).select(F.col("_a_id").alias("a"), F.col("_b_id").alias("b"))
     )
-    more = confirmed(reliable_checkpoint(rest), docs, words)
     components = connected_components(links.unionByName(more))
 
     named = signed.join(
@@ -217,4 +239,5 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> Da
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents of ``docs`` that represent their group, all columns kept."""
     kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    rows = docs.select(packed(docs), F.col("doc_id").alias("_own_id"))
+    return unpacked(rows.join(kept, F.col("_own_id").eqNullSafe(F.col("_kept_id")), "left_semi"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ipcover.config import reliable_checkpoint
-from ipcover.llm.rows import once, saved
+from ipcover.llm.rows import once, packed, saved, unpacked
 
 # A match starts where the one before ended or where its first characters do,
 # which finds the leftmost match without trying every character of a long run.
@@ -39,8 +39,8 @@ OCTET = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 DISCLOSURE = 0.75
 LEAST_LINES = 3
 
-# Terms up to this number are broadcast; beyond it the joins are shuffled.
-BROADCAST_TERMS = 10_000
+# Terms up to this number are sent to every task; beyond it the joins are shuffled.
+LISTED_TERMS = 10_000
 
 SPAN = "struct<kind:int,start:int,end:int,value:string>"
 WORD = r"[\p{L}\p{N}]+"
@@ -123,7 +123,7 @@ def disclosing_terms(
     n_wanted = wanted.count()
     if n_wanted == 0:
         return together.select("entity", "term")
-    if n_wanted <= BROADCAST_TERMS:
+    if n_wanted <= LISTED_TERMS:
         wanted = F.broadcast(wanted)
     corpus = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(F.xxhash64("line").alias("id"), "line")
     words = corpus.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)))).alias("term"))
@@ -147,31 +147,33 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_li
     and empty texts have none.  An earlier column named ``spans`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    based = docs.withColumn("spans", base_spans(text))
     with_entities = reliable_checkpoint(docs.select(text.alias("text")).where(F.size(base_spans(F.col("text"))) > 0))
     terms = reliable_checkpoint(disclosing_terms(docs, with_entities, disclosure, least_lines).select("term").distinct())
     n_terms = terms.count()
+    rows = docs.select(packed(docs, ["spans"]), text.alias("_text"), base_spans(text).alias("_base"))
     if n_terms == 0:
-        return based
-    if n_terms <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
-    # Texts with equal hashes would only be searched for each other's terms as well.
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
-    holding = saved(
-        docs.select(F.xxhash64(text).alias("_text_id"), F.explode(words).alias("term"))
-        .join(terms, "term")
-        .groupBy("_text_id")
-        .agg(F.array_join(F.collect_set("term"), "|").alias("_any")),
-        "text-terms",
-    )
-    joined = based.withColumn("_id", F.xxhash64(text)).join(holding, F.col("_id") == F.col("_text_id"), "left")
+        return unpacked(rows, F.col("_base").alias("spans"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(WORD), F.lit(0)))
+    if n_terms <= LISTED_TERMS:
+        listed = [r["term"] for r in terms.collect()]
+        rows = rows.withColumn("_any", F.array_join(F.filter(words, lambda word: word.isin(listed)), "|"))
+    else:
+        # Texts with equal hashes would only be searched for each other's terms as well.
+        holding = saved(
+            rows.select(F.xxhash64("_text").alias("_text_id"), F.explode(words).alias("term"))
+            .join(terms, "term")
+            .groupBy("_text_id")
+            .agg(F.array_join(F.collect_set("term"), "|").alias("_any")),
+            "text-terms",
+        )
+        rows = rows.join(holding, F.xxhash64("_text") == F.col("_text_id"), "left")
+    none = F.array().cast(f"array<{SPAN}>")
     exact = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("_any"), F.lit(r")(?![\p{L}\p{N}])"))
-    joined = joined.withColumn("_terms", F.when(F.col("_any").isNotNull(), occurrences(text, exact, len(PATTERNS))))
+    rows = rows.withColumn("_terms", F.when(F.col("_any") != "", occurrences(F.col("_text"), exact, len(PATTERNS))).otherwise(none))
     outside = F.filter(
-        F.coalesce("_terms", F.array().cast(f"array<{SPAN}>")),
-        lambda term: ~F.exists("spans", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])),
+        "_terms", lambda term: ~F.exists("_base", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
     )
-    return joined.withColumn("spans", F.concat("spans", outside)).drop("_id", "_text_id", "_any", "_terms")
+    return unpacked(rows, F.concat("_base", outside).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:

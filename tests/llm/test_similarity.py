@@ -61,6 +61,41 @@ def test_near_duplicates_of_tables_match_brute_force(spark, data_dir):
     assert got == expected
 
 
+def test_copies_edited_apart_from_each_other(spark):
+    """Copies of one text with few to many edits: some are linked with others, but not with the middle of the group."""
+    rng = random.Random(11)
+    text = corpus.sentence(rng, 140)
+    own = [edited(rng, text, rng.choice([1, 2, 3, 4, 5, 6, 7])) for _ in range(250)]
+    own += [edited(rng, own[i], rng.randint(1, 3)) for i in range(0, 250, 5)]
+    sets = [corpus.shingles(t) for t in own]
+    links = [
+        (a, b) for a in range(len(own)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
+    expected = corpus.smallest_reachable(range(len(own)), links)
+    assert len(set(expected.values())) > 5
+    docs = corpus.frame(spark, own)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert sum(got[i] == expected[i] for i in expected) >= 0.99 * len(own)
+
+    signed = near_duplicates.signatures(docs).withColumnRenamed("doc_id", "first_id")
+    pairs = near_duplicates.hub_groups(signed).count()
+    assert pairs <= 10 * len(own) < len(links)
+
+
+def test_pairs_just_above_the_similarity_are_found(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(300):
+        words = corpus.sentence(rng, 204).split(" ")
+        # Five edits apart from each other leave 175 of 225 shingles.
+        other = [f"changed{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+        texts += [" ".join(words), " ".join(other)]
+    a, b = corpus.shingles(texts[0]), corpus.shingles(texts[1])
+    assert 0.75 <= len(a & b) / len(a | b) < 0.8
+    rows = near_duplicates.near_duplicate_groups(corpus.frame(spark, texts)).where("not kept").count()
+    assert rows >= 0.99 * 300
+
+
 def test_near_duplicates_of_odd_rows(spark):
     empty = corpus.frame(spark, [])
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
