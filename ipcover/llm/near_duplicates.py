@@ -39,6 +39,10 @@ MINHASHES = 2 * HALVES * HALF_WIDTH
 # Documents not linked to their hub that one task compares with the hub's group.
 UNLINKED_PER_TASK = 256
 
+# Size of the filter that picks the texts to compare: bits per document, and at most (32 MB).
+BITS_PER_ID = 16
+MOST_BITS = 1 << 28
+
 _SEEDS = mix(np.arange(1, 2 * MINHASHES + 1, dtype=np.uint64))
 _FACTORS, _OFFSETS = _SEEDS[:MINHASHES] | np.uint64(1), _SEEDS[MINHASHES:]
 
@@ -104,6 +108,26 @@ def _alike(common: Column, a: Column, b: Column) -> Column:
     return common * (100 + SIMILARITY_PERCENT) >= (a + b) * SIMILARITY_PERCENT
 
 
+def probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    One bit of a broadcast bitmap per hashed id, 32 MB at most, spares most
+    texts the shuffle of an exact join.
+    """
+    size = min(MOST_BITS, BITS_PER_ID * max(ids.count(), 1))
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(size)) + 1
+
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(place("id")).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("id"))).alias("_bits")
+    )
+    bit = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, (bit % 8).cast("int")) % 2 == 1
+    return docs.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(place("doc_id")) == F.col("_bucket")) & is_set, "left_semi")
+
+
 def shingle_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """``id, shingles``: the full shingle set of every document in ``ids``."""
 
@@ -114,7 +138,7 @@ def shingle_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
             )
 
-    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
+    texts = probably_in(docs.select("doc_id", "text"), ids).join(ids, F.col("doc_id") == F.col("id"), "left_semi")
     return texts.mapInArrow(run, "id long, shingles array<long>")
 
 
@@ -148,22 +172,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> Da
         .agg(F.min("doc_id").alias("first_id"), F.first("minhashes").alias("minhashes"))
     )
     members = saved(hub_groups(classes), "hub-groups")
-    wanted = members.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
+    wanted = reliable_checkpoint(members.select(F.explode(F.array("id", "hub")).alias("id")).distinct())
     sets = saved(shingle_sets(wanted, docs, words), "shingle-sets")
     own, of_hub = sets, sets.select(F.col("id").alias("hub"), F.col("shingles").alias("_hub"))
     common = F.size(F.array_intersect("shingles", "_hub"))
     compared = saved(
         members.join(own, "id").join(of_hub, "hub").select(
-            "id", "hub", _alike(common, F.size("shingles"), F.size("_hub")).alias("linked")
+            "id",
+            "hub",
+            _alike(common, F.size("shingles"), F.size("_hub")).alias("linked"),
+            F.size("_hub").alias("n_hub"),
+            F.array_except("_hub", "shingles").alias("lost"),
+            F.array_except("shingles", "_hub").alias("gained"),
         ),
-        "hub-links",
+        "hub-differences",
     )
     links = compared.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     found = connected_components(links)
 
     # Groups with a document that is not linked to the hub, and others it could be linked to.
     owner = F.coalesce("component", "id").alias("owner")
-    owned = compared.join(found, F.col("id") == F.col("node"), "left").select("id", "hub", "linked", owner)
+    owned = compared.join(found, F.col("id") == F.col("node"), "left").select(*compared.columns, owner)
     open_hubs = (
         owned.groupBy(F.col("hub").alias("_open"))
         .agg(
@@ -174,22 +203,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> Da
         .where("_low < _high")
         .select("_open", "tasks")
     )
-    apart = (
-        owned.join(open_hubs, F.col("hub") == F.col("_open"))
-        .join(own, "id")
-        .join(of_hub, "hub")
-        .select(
-            "id",
-            "hub",
-            "linked",
-            "owner",
-            "tasks",
-            F.size("_hub").alias("n_hub"),
-            F.array_except("_hub", "shingles").alias("lost"),
-            F.array_except("shingles", "_hub").alias("gained"),
-        )
-    )
-    apart = saved(apart, "hub-differences")
+    apart = saved(owned.join(open_hubs, F.col("hub") == F.col("_open")).drop("_open"), "open-groups")
     # The unlinked documents of a large group are dealt over tasks that each see the whole group.
     dealt = apart.where("not linked").withColumn("task", F.pmod(F.xxhash64("id"), F.col("tasks")).cast("int"))
     whole = apart.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
