@@ -3,19 +3,24 @@
 A line ends at a line break or after a word with a punctuation mark, so that a
 passage pasted into other text still falls into the same lines.
 
-From every line on, the shortest run of lines that is long enough to count as a
-repetition gets one hash.  A run is deleted when the same one stands earlier in
-its document or in a document with a smaller id.  Every part of a longer
-repetition is such a run itself, so it does not matter which documents hold
-which part of it, and the first copy of everything stays.
+Every line starts a run, the shortest one from there that is long enough to
+count as a repetition.  Of every three neighbouring runs the one with the
+smallest hash is selected (winnowing), so two places that share enough lines
+select the same run there.  Each selected run is joined with the first place
+that selected it.  From such a pair the lines of both texts are compared at the
+same distance, backwards and forwards, and every stretch that agrees and is long
+enough is deleted from the later text.  A deleted line always has an equal one
+further ahead that did not overlap it, so the first copy of everything stays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipcover.llm.rows import once, saved
+from ipcover.llm.rows import once, packed, saved, unpacked
 
 # Split points that leave every character in its line.
 LINE_ENDS = r"(?<=\s)(?:(?<=\n)|(?<=[.,;:!?|]\S{0,3}\s))"
@@ -31,6 +36,10 @@ NEAR_LINES = 8
 LENGTH_BITS = 16
 LONGEST = (1 << LENGTH_BITS) - 1
 
+# Neighbouring runs of which one is selected, and bytes of a line whose run always is.
+WINDOW = 3
+LONG_LINE = 64
+
 RUNS = "array<struct<first:int,last:int>>"
 
 
@@ -55,7 +64,7 @@ def _length(code: Column) -> Column:
 
 def _run_ends(codes: Column, least_run: int) -> Column:
     """For every line, the last line of the shortest run from there with ``least_run`` bytes, or null."""
-    # The bytes of a run so far are kept above the number of its lines; an empty line counts as a byte.
+    # The bytes of a run so far are kept above the number of its lines.
     enough = least_run << LENGTH_BITS
 
     def grow(run: Column, code: Column) -> Column:
@@ -63,50 +72,102 @@ def _run_ends(codes: Column, least_run: int) -> Column:
             run + F.shiftleft(F.greatest(_length(code), F.lit(1).cast("long")), LENGTH_BITS) + 1
         )
 
-    def run(start: Column, lines: int) -> Column:
-        return F.aggregate(F.slice(codes, start + 1, lines), F.lit(0).cast("long"), grow)
+    def far_end(start: Column) -> Column:
+        run = F.aggregate(F.slice(codes, start + 1, least_run), F.lit(0).cast("long"), grow)
+        return once(run, lambda r: F.when(r >= enough, start + _length(r).cast("int") - 1))
+
+    def end(start: Column, lines: int, size: Column) -> Column:
+        """The end, when the first ``lines`` have ``size`` bytes."""
+        more = far_end(start) if lines == NEAR_LINES else once(
+            size + _length(F.get(codes, start + lines)), lambda s: end(start, lines + 1, s)
+        )
+        return F.when(size >= least_run, start + lines - 1).when(size.isNotNull(), more)
 
-    def end(start: Column) -> Column:
-        near = once(run(start, NEAR_LINES), lambda r: F.when(r >= enough, r).otherwise(run(start, least_run)))
-        return once(near, lambda r: F.when(r >= enough, start + _length(r).cast("int") - 1))
+    return F.transform(codes, lambda code, start: end(start, 1, _length(code)))
 
-    return F.transform(codes, lambda _, start: end(start))
 
+def _selected_runs(codes: Column, least_run: int) -> Column:
+    """``code`` and ``first`` line of the runs that have the smallest hash of some ``WINDOW`` neighbouring ones.
 
-def _hashed_runs(codes: Column, least_run: int) -> Column:
-    """Hash, first and last line of the shortest runs from every line and up to every line, in that order."""
+    Runs that start with a long line are selected as well.
+    """
 
     def hashed(ends: Column) -> Column:
-        def from_line(end: Column, first: Column) -> Column:
-            # Lines before the end of the next run are the last ones of no other run.
-            following = F.coalesce(F.get(ends, first + 1), F.size(codes)) - 1
-            return F.transform(
-                F.sequence(end, F.greatest(end, following)),
-                lambda last: F.struct(
-                    F.xxhash64(F.slice(codes, first + 1, last - first + 1)).alias("code"),
-                    first.alias("first"),
-                    last.alias("last"),
+        return F.filter(
+            F.transform(
+                ends,
+                lambda end, first: F.when(
+                    end.isNotNull(),
+                    F.struct(F.xxhash64(F.slice(codes, first + 1, end - first + 1)).alias("code"), first.alias("first")),
                 ),
-            )
+            ),
+            lambda run: run.isNotNull(),
+        )
+
+    def chosen(runs: Column) -> Column:
+        def selected(run: Column, i: Column) -> Column:
+            def below(distance: int) -> Column:
+                # Of equal hashes the first one counts as smaller; there is nothing beyond either end.
+                other = F.when(i + distance >= 0, F.get(runs, i + distance)["code"])
+                return F.coalesce(run["code"] < other if distance < 0 else run["code"] <= other, F.lit(True))
 
-        none = F.array().cast("array<struct<code:bigint,first:int,last:int>>")
-        return F.flatten(F.transform(ends, lambda end, first: F.when(end.isNotNull(), from_line(end, first)).otherwise(none)))
+            windows = [
+                reduce(Column.__and__, (below(d) for d in range(start, start + WINDOW) if d)) for start in range(1 - WINDOW, 1)
+            ]
+            # Few long lines fill a passage, so there may be no whole window of them in it.
+            return (_length(F.get(codes, run["first"])) >= LONG_LINE) | reduce(Column.__or__, windows)
 
-    return F.array_sort(once(_run_ends(codes, least_run), hashed))
+        return F.filter(runs, selected)
 
+    return once(once(_run_ends(codes, least_run), hashed), chosen)
 
-def _with_repeated(runs: Column) -> Column:
-    """Sorted runs, with a mark on those that stand earlier in the same document."""
-    return F.transform(
-        runs,
-        lambda run, i: F.struct(
+
+def _with_distance(runs: Column) -> Column:
+    """Sorted runs; ``distance`` is that to the one before with the same hash in this document, or null."""
+
+    def marked(run: Column, i: Column) -> Column:
+        before = F.get(runs, i - 1)
+        return F.struct(
             run["code"].alias("code"),
             run["first"].alias("first"),
-            run["last"].alias("last"),
-            ((i > 0) & (F.get(runs, i - 1)["code"] == run["code"])).alias("again"),
-        ),
+            F.when((i > 0) & (before["code"] == run["code"]), run["first"] - before["first"]).alias("distance"),
+        )
+
+    return F.transform(runs, marked)
+
+
+def _equal_stretches(codes: Column, earlier: Column, distance: Column, within: Column, least_run: int) -> Column:
+    """Stretches of at least ``least_run`` bytes whose lines equal those ``distance`` lines before in ``earlier``.
+
+    ``within`` tells that both are the same text.  A stretch then ends before it
+    would be compared with its own beginning.
+    """
+    first = F.greatest(distance, F.lit(0))
+    last = F.least(F.size(codes), F.size(earlier) + distance) - 1
+    equal = F.filter(F.sequence(first, last), lambda i: F.get(codes, i) == F.get(earlier, i - distance))
+    start = F.struct(
+        F.array().cast(RUNS).alias("done"), F.lit(0).alias("first"), F.lit(-2).alias("last"), F.lit(0).cast("long").alias("bytes")
     )
 
+    def closed(state: Column) -> Column:
+        run = F.array(F.struct(state["first"].alias("first"), state["last"].alias("last")))
+        return F.when(state["bytes"] >= least_run, F.concat(state["done"], run)).otherwise(state["done"])
+
+    def step(state: Column, line: Column) -> Column:
+        size = F.greatest(_length(F.get(codes, line)), F.lit(1).cast("long"))
+        goes_on = (line == state["last"] + 1) & ~(within & (line - state["first"] >= distance))
+        return F.when(
+            goes_on,
+            F.struct(
+                state["done"].alias("done"),
+                state["first"].alias("first"),
+                line.alias("last"),
+                (state["bytes"] + size).alias("bytes"),
+            ),
+        ).otherwise(F.struct(closed(state).alias("done"), line.alias("first"), line.alias("last"), size.alias("bytes")))
+
+    return F.when(last >= first, F.aggregate(equal, start, step, closed))
+
 
 def _merged(runs: Column) -> Column:
     """Runs that overlap or touch as one, by first line."""
@@ -134,31 +195,42 @@ def repeated_runs(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
 
     ``version`` is a hash of the text, which tells rows with the same ``doc_id`` apart.
     """
-    lines = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64("text").alias("version"), line_codes(text_lines(F.col("text"))).alias("codes")
-    )
-    runs = saved(
-        lines.select(
-            "doc_id", "version", F.inline(once(once(F.col("codes"), lambda c: _hashed_runs(c, least_run)), _with_repeated))
+    lines = saved(
+        docs.where("doc_id is not null and text is not null").select(
+            "doc_id", F.xxhash64("text").alias("version"), line_codes(text_lines(F.col("text"))).alias("codes")
         ),
-        "line-runs",
+        "line-codes",
     )
-    fresh = runs.where("not again")
+    selected = once(once(F.col("codes"), lambda c: F.array_sort(_selected_runs(c, least_run))), _with_distance)
+    runs = saved(lines.select("doc_id", "version", F.inline(selected)), "selected-runs")
+    fresh = runs.where("distance is null")
     # Few runs repeat; once stored, their number decides how they are joined.
     sources = saved(
         fresh.groupBy("code")
-        .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("_latest"))
+        .agg(F.min("doc_id").alias("source"), F.min_by("first", "doc_id").alias("place"), F.max("doc_id").alias("_latest"))
         .where("_latest > source")
-        .select(F.col("code").alias("_code"), "source"),
+        .select(F.col("code").alias("_code"), "source", "place"),
         "repeated-runs",
     )
-    across = fresh.join(sources, (F.col("code") == F.col("_code")) & (F.col("doc_id") > F.col("source")))
-    places = ["doc_id", "version", F.struct("first", "last").alias("run")]
+    # One row per two texts and distance, however many runs they share there.
+    across = (
+        fresh.join(sources, (F.col("code") == F.col("_code")) & (F.col("doc_id") > F.col("source")))
+        .select("doc_id", "version", "source", (F.col("first") - F.col("place")).alias("distance"))
+        .distinct()
+    )
+    inside = runs.where("distance is not null").select("doc_id", "version", "distance").distinct()
+    earlier = lines.select(F.col("doc_id").alias("source"), F.col("codes").alias("earlier"))
+
+    def stretches(earlier: str, within: bool) -> Column:
+        return _equal_stretches(F.col("codes"), F.col(earlier), F.col("distance"), F.lit(within), least_run).alias("runs")
+
+    places = ["doc_id", "version"]
+    found = across.join(lines, places).join(earlier, "source").select(*places, stretches("earlier", False))
+    found = found.unionByName(inside.join(lines, places).select(*places, stretches("codes", True)))
     return (
-        runs.where("again").select(*places)
-        .unionByName(across.select(*places))
-        .groupBy("doc_id", "version")
-        .agg(_merged(F.collect_list("run")).alias("runs"))
+        found.where(F.size("runs") > 0)
+        .groupBy(*places)
+        .agg(_merged(F.flatten(F.collect_list("runs"))).alias("runs"))
     )
 
 
@@ -172,12 +244,13 @@ def drop_repeated_lines(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFram
     count as one place in the order, so what both hold stays in both.  An
     earlier column named ``n_removed`` is replaced.
     """
-    found = repeated_runs(docs, least_run).select(
+    found = repeated_runs(docs.select("doc_id", "text"), least_run).select(
         F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("runs").alias("_runs")
     )
     columns = [c for c in docs.columns if c != "n_removed"]
-    marked = docs.select(*(F.col(f"`{c}`") for c in columns)).join(
-        found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left"
+    rows = docs.select(packed(docs, ["text", "n_removed"]), F.col("doc_id").alias("_own_id"), F.col("text").alias("_text"))
+    marked = rows.join(
+        found, (F.col("_own_id") == F.col("_id")) & (F.xxhash64("_text") == F.col("_version")), "left"
     )
 
     def cut(lines: Column) -> Column:
@@ -187,9 +260,7 @@ def drop_repeated_lines(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFram
             lambda rest: F.struct(F.array_join(rest, "").alias("text"), (F.size(lines) - F.size(rest)).alias("removed")),
         )
 
-    marked = marked.withColumn("_cut", F.when(F.col("_runs").isNotNull(), once(text_lines(F.col("text")), cut)))
-    text = F.when(F.col("_cut").isNotNull(), F.col("_cut.text")).otherwise(F.col("text")).alias("text")
-    return marked.select(
-        *(text if c == "text" else F.col(f"`{c}`") for c in columns),
-        F.coalesce("_cut.removed", F.lit(0)).alias("n_removed"),
-    )
+    marked = marked.withColumn("_cut", F.when(F.col("_runs").isNotNull(), once(text_lines(F.col("_text")), cut)))
+    text = F.when(F.col("_cut").isNotNull(), F.col("_cut.text")).otherwise(F.col("_text")).alias("text")
+    cleaned = unpacked(marked, text, F.coalesce("_cut.removed", F.lit(0)).alias("n_removed"))
+    return cleaned.select(*(F.col(f"`{c}`") for c in columns), "n_removed")

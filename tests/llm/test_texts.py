@@ -52,6 +52,17 @@ def test_passages_go_though_their_lines_also_stand_alone(spark):
     assert out[8] == f"{own[16]} {own[17]}"
 
 
+def test_runs_that_overlap_their_own_copy_stay(spark):
+    rng = random.Random(4)
+    block = " ".join(corpus.sentence(rng, 9) for _ in range(5))
+    texts = ["Ha ha ha. " * 40, "0, " * 200, block + " " + block + " " + block]
+    docs = corpus.frame(spark, texts).selectExpr("*", "1 as _id", "2 as _runs", "3 as _version", "4 as _cut", "5 as _text")
+    out = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert [out[i]["text"] for i in (0, 1)] == texts[:2]
+    assert out[2]["text"].strip() == block
+    assert [out[2][c] for c in ("_id", "_runs", "_version", "_cut", "_text")] == [1, 2, 3, 4, 5]
+
+
 def test_no_long_repetition_is_left_and_nothing_is_lost(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
     before = {r["doc_id"]: r["text"] for r in docs.collect()}
