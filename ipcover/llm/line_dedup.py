@@ -15,8 +15,6 @@ further ahead that did not overlap it, so the first copy of everything stays.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +34,7 @@ NEAR_LINES = 8
 LENGTH_BITS = 16
 LONGEST = (1 << LENGTH_BITS) - 1
 
-# Neighbouring runs of which one is selected, and bytes of a line whose run always is.
-WINDOW = 3
+# Bytes of a line whose run is always selected.
 LONG_LINE = 64
 
 RUNS = "array<struct<first:int,last:int>>"
@@ -87,7 +84,7 @@ def _run_ends(codes: Column, least_run: int) -> Column:
 
 
 def _selected_runs(codes: Column, least_run: int) -> Column:
-    """``code`` and ``first`` line of the runs that have the smallest hash of some ``WINDOW`` neighbouring ones.
+    """``code`` and ``first`` line of the runs that have the smallest hash of some three neighbouring ones.
 
     Runs that start with a long line are selected as well.
     """
@@ -108,14 +105,13 @@ def _selected_runs(codes: Column, least_run: int) -> Column:
         def selected(run: Column, i: Column) -> Column:
             def below(distance: int) -> Column:
                 # Of equal hashes the first one counts as smaller; there is nothing beyond either end.
-                other = F.when(i + distance >= 0, F.get(runs, i + distance)["code"])
+                other = F.get(runs, i + distance)["code"]
                 return F.coalesce(run["code"] < other if distance < 0 else run["code"] <= other, F.lit(True))
 
-            windows = [
-                reduce(Column.__and__, (below(d) for d in range(start, start + WINDOW) if d)) for start in range(1 - WINDOW, 1)
-            ]
+            # The last, the middle or the first of some three neighbours.
+            in_window = (below(-1) & (below(-2) | below(1))) | (below(1) & below(2))
             # Few long lines fill a passage, so there may be no whole window of them in it.
-            return (_length(F.get(codes, run["first"])) >= LONG_LINE) | reduce(Column.__or__, windows)
+            return (_length(F.get(codes, run["first"])) >= LONG_LINE) | in_window
 
         return F.filter(runs, selected)
 
@@ -202,7 +198,7 @@ def repeated_runs(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
         "line-codes",
     )
     selected = once(once(F.col("codes"), lambda c: F.array_sort(_selected_runs(c, least_run))), _with_distance)
-    runs = saved(lines.select("doc_id", "version", F.inline(selected)), "selected-runs")
+    runs = saved(lines.select("doc_id", F.inline(selected)), "selected-runs")
     fresh = runs.where("distance is null")
     # Few runs repeat; once stored, their number decides how they are joined.
     sources = saved(
@@ -215,18 +211,18 @@ def repeated_runs(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
     # One row per two texts and distance, however many runs they share there.
     across = (
         fresh.join(sources, (F.col("code") == F.col("_code")) & (F.col("doc_id") > F.col("source")))
-        .select("doc_id", "version", "source", (F.col("first") - F.col("place")).alias("distance"))
+        .select("doc_id", "source", (F.col("first") - F.col("place")).alias("distance"))
         .distinct()
     )
-    inside = runs.where("distance is not null").select("doc_id", "version", "distance").distinct()
+    inside = runs.where("distance is not null").select("doc_id", "distance").distinct()
     earlier = lines.select(F.col("doc_id").alias("source"), F.col("codes").alias("earlier"))
 
     def stretches(earlier: str, within: bool) -> Column:
         return _equal_stretches(F.col("codes"), F.col(earlier), F.col("distance"), F.lit(within), least_run).alias("runs")
 
     places = ["doc_id", "version"]
-    found = across.join(lines, places).join(earlier, "source").select(*places, stretches("earlier", False))
-    found = found.unionByName(inside.join(lines, places).select(*places, stretches("codes", True)))
+    found = across.join(lines, "doc_id").join(earlier, "source").select(*places, stretches("earlier", False))
+    found = found.unionByName(inside.join(lines, "doc_id").select(*places, stretches("codes", True)))
     return (
         found.where(F.size("runs") > 0)
         .groupBy(*places)
