@@ -246,6 +246,27 @@ def merge_covered_ranges(ranges: DataFrame, buckets: int | None = None, cuts: Se
     return runs.where(F.col("depth") > 0).select("lo", "hi")
 
 
+def one_sided_coverage(first: DataFrame, second: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``lo, hi, side``: maximal runs that the ranges of only one of two tables cover.
+
+    ``side`` is 1 where only ``first`` covers and 2 where only ``second`` does.
+    Each table is merged into separate runs before the two are compared, so
+    however ranges repeat, split or overlap within a table, the sum of the
+    sides present at an address is 1, 2 or, for both, 3.
+    """
+    both = first.select("lo", "hi", F.lit(1).alias("side")).unionByName(second.select("lo", "hi", F.lit(2).alias("side")))
+    plan = CoveragePlan(both, keys=["side"], buckets=buckets)
+    runs = plan.runs(F.col("depth") > 0, F.col("prev_depth") > 0).where(F.col("depth") > 0)
+    start = F.struct(F.col("lo").alias("pos"), F.col("side").alias("delta"))
+    end = F.struct((F.col("hi") + 1).alias("pos"), (-F.col("side")).alias("delta"))
+    deltas = runs.select(F.inline(F.array(start, end))).groupBy("pos").agg(F.sum("delta").alias("delta"))
+    return (
+        sweep(deltas, plan.cuts)
+        .where(F.col("depth").isin(1, 2))
+        .select(F.col("pos").alias("lo"), (F.col("next_pos") - 1).alias("hi"), F.col("depth").cast("int").alias("side"))
+    )
+
+
 def overlap_segments(ranges: DataFrame, buckets: int | None = None, cuts: Sequence[int] | None = None) -> DataFrame:
     """Maximal runs of equal depth two or more: the space the flagship cuts away."""
     plan = CoveragePlan(ranges, buckets=buckets, cuts=cuts)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ipcover.config import fresh_dir, reliable_checkpoint
 from ipcover.functions.ipv4 import format_ipv4
 from ipcover.functions.ipv6 import text_from_key
-from ipcover.operators import addresses, blocks, coverage, coverage6, generate, ipv6, ownership, ranges
+from ipcover.operators import addresses, blocks, coverage, coverage6, generate, holders, ipv6, ownership, ranges
 from ipcover.plans import incremental
 from ipcover.sources import jdbc, memory, search, text
 from ipcover.sources.increments import GrowingTable
@@ -89,6 +89,25 @@ def match_addresses_to_blocks(spark: SparkSession, tables_dir: str) -> DataFrame
     return blocks.match_addresses(hosts, table(spark, tables_dir, "net_blocks"))
 
 
+def trace_address_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who held each host address at the time it was seen, from ranges that change hands."""
+    hosts = _hosts(spark, tables_dir).select("host_id", "ip", "seen_at")
+    return holders.trace_holders(hosts, _ranges(spark, tables_dir)).drop("seen_at")
+
+
+def diff_source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address space that only the stored ranges or only the range files cover.
+
+    Rows with a malformed end or a start above the end are left out.
+    """
+    stored = text.usable_ranges(table(spark, tables_dir, "range_feed"))
+    filed = text.usable_ranges(text.split_range_lines(table(spark, tables_dir, "range_lines")))
+    held_by = F.when(F.col("side") == 1, "database").otherwise("csv").alias("held_by")
+    return coverage.one_sided_coverage(stored, filed).select(
+        format_ipv4("lo").alias("range_begin"), format_ipv4("hi").alias("range_end"), held_by
+    )
+
+
 def exclusive_ranges_from_memory(spark: SparkSession, tables_dir: str, show: int = 20) -> DataFrame:
     """Exclusive ranges of pairs already held as a table, validated strictly.
 

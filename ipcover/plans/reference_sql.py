@@ -416,3 +416,32 @@ WITH {_exclusive("r0", f"SELECT lo, hi FROM {_DELIVERED} WHERE false")},
 UNION ALL {_report(2, f"{_DECEMBER} AND NOT {_NOVEMBER}", "r2", "r1")}
 UNION ALL {_report(3, f"NOT {_DECEMBER}", "r3", "r2")}
 """
+
+TRACE_ADDRESS_HOLDERS = f"""
+WITH h AS (SELECT row_number() OVER () AS n, host_id, seen_at, {_parsed("addr")} AS ip FROM host_addrs)
+SELECT h.host_id, h.ip, r.range_id, r.owner_as, r.observed_at
+FROM h LEFT JOIN addr_ranges r ON h.ip BETWEEN r.lo AND r.hi AND r.observed_at <= h.seen_at
+WHERE h.ip IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY h.n ORDER BY r.observed_at DESC NULLS LAST, r.range_id) = 1
+"""
+
+
+def _field(i: int) -> str:
+    """Field ``i`` of a CSV line, without the double quotes around it."""
+    return f"replace(split_part(line, ',', {i}), '\"', '')"
+
+
+DIFF_SOURCE_COVERAGE = f"""
+WITH r AS (SELECT 1 AS stored, 0 AS filed, {_parsed("ipfr")} AS lo, {_parsed("ipto")} AS hi FROM range_feed
+           UNION ALL SELECT 0, 1, {_parsed(_field(1))}, {_parsed(_field(2))} FROM range_lines),
+e AS (SELECT lo AS pos, stored, filed FROM r WHERE lo <= hi
+      UNION ALL SELECT hi + 1, -stored, -filed FROM r WHERE lo <= hi),
+b AS (SELECT pos, SUM(stored) AS stored, SUM(filed) AS filed FROM e GROUP BY pos),
+s AS (SELECT pos, LEAD(pos) OVER (ORDER BY pos) AS after, SUM(stored) OVER (ORDER BY pos) > 0 AS stored,
+             SUM(filed) OVER (ORDER BY pos) > 0 AS filed FROM b),
+l AS (SELECT pos, after, CASE WHEN stored AND NOT filed THEN 'database' WHEN filed AND NOT stored THEN 'csv' END AS held_by FROM s),
+c AS (SELECT *, held_by IS DISTINCT FROM LAG(held_by) OVER (ORDER BY pos) AS starts FROM l),
+n AS (SELECT *, COUNT(*) FILTER (WHERE starts) OVER (ORDER BY pos) AS run FROM c)
+SELECT {_dotted("MIN(pos)")} AS range_begin, {_dotted("(MAX(after) - 1)")} AS range_end, held_by
+FROM n WHERE held_by IS NOT NULL GROUP BY run, held_by
+"""

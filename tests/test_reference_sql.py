@@ -25,7 +25,7 @@ CASES = [
     "export_stepped_ranges", "range_extents", "expand_ranges4", "split_ipv6_groups",
     "export_ipv6", "renumber_ipv6", "expand_ranges6", "sort_addresses6", "export_ranges_csv",
     "exclusive_share_by_range", "match_addresses_to_blocks", "shared_space_by_owners", "resolve_overlaps",
-    "land_new_ranges", "incremental_run",
+    "land_new_ranges", "incremental_run", "trace_address_holders", "diff_source_coverage",
 ]
 
 
