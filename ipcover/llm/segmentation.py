@@ -14,7 +14,9 @@ texts, for all words together.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +34,9 @@ LITERAL_SPACE = "\ud800"
 
 DRAWS = 2
 
-# Characters whose lattices are held at a time.
-BLOCK_CHARS = 1 << 18
+# Characters of the texts whose word lattices are held at a time.  The more
+# texts share a block, the fewer words are built twice.
+BLOCK_CHARS = 1 << 20
 
 # Steps of a segmentation whose alternatives are drawn one by one.
 OPEN_STEPS = 128
@@ -55,7 +58,9 @@ class Vocabulary(NamedTuple):
     prefixes: np.ndarray
     byte_ids: np.ndarray
     byte_score: float
-    piece_bytes: list[bytes]
+    # The bytes of all pieces in a row, and where those of each piece start.
+    piece_text: np.ndarray
+    piece_starts: np.ndarray
 
 
 def _codes(text: str) -> np.ndarray:
@@ -106,7 +111,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         prefixes,
         byte_ids,
         float(-np.log(len(ids) + 1) - norm),
-        piece_bytes,
+        np.frombuffer(b"".join(piece_bytes), dtype=np.uint8),
+        np.cumsum([0, *map(len, piece_bytes)]),
     )
 
 
@@ -114,6 +120,14 @@ def _fallback(code: int) -> bytes:
     return (SPACE if code == ord(LITERAL_SPACE) else chr(code)).encode("utf-8")
 
 
+def _split_words(text: str) -> list[str]:
+    """The words of a text, each without the one space mark that starts it."""
+    text = text.replace(SPACE, LITERAL_SPACE)
+    if "  " not in text and text[:1] != " " and text[-1:] != " ":
+        return text.split(" ") if text else []
+    return [word[1:] for word in _WORDS.findall(SPACE + text.replace(" ", SPACE))]
+
+
 class Lattices:
     """Lattices of many words at once.
 
@@ -302,14 +316,11 @@ def sample_segmentations(
     Draws come in falling order of perturbed value.  The inclusion probability
     of a segmentation is that of exceeding the best value left out.
     """
-    index: dict[str, int] = {}
-    words = []
-    for text in texts:
-        marked = SPACE + text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE) if text else ""
-        words.append(np.array([index.setdefault(w, len(index)) for w in _WORDS.findall(marked)], dtype=np.int64))
+    index: dict[str, int] = defaultdict(count().__next__)
+    words = [np.array([index[w] for w in _split_words(text)], dtype=np.int64) for text in texts]
     if not index:
         return [[(np.empty(0, np.int32), 0.0, 0.0)] for _ in texts]
-    lattices = Lattices(list(index), vocabulary)
+    lattices = Lattices([SPACE + word for word in index], vocabulary)
     seeds = mix(np.array(keys, dtype=np.int64).view(np.uint64) + np.uint64(1))
     offsets = [np.cumsum(lattices.last[w] - lattices.first[w]) for w in words]
     paths: list[list[Path]] = [[] for _ in texts]
@@ -396,8 +407,12 @@ def _piece_ids(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text that piece ids stand for."""
-    pieces = vocabulary.piece_bytes
-    return b"".join([pieces[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
+    starts = vocabulary.piece_starts[ids]
+    lengths = vocabulary.piece_starts[ids + 1] - starts
+    ends = np.cumsum(lengths)
+    places = np.repeat(starts - ends + lengths, lengths)
+    places += np.arange(len(places))
+    return vocabulary.piece_text[places].tobytes()[1:].decode("utf-8", "replace")
 
 
 def _blocks(texts: list[str | None]) -> Iterator[slice]:

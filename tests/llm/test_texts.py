@@ -163,7 +163,8 @@ def vocabulary():
 
 def all_segmentations(word, vocabulary):
     """Probability of every way to cut a short word, by trying them all."""
-    scores = {vocabulary.piece_bytes[i].decode(): (int(i), s) for i, s in zip(vocabulary.ids, vocabulary.scores)}
+    text = {int(i): vocabulary.piece_text[slice(*vocabulary.piece_starts[i : i + 2])].tobytes().decode() for i in vocabulary.ids}
+    scores = {text[int(i)]: (int(i), s) for i, s in zip(vocabulary.ids, vocabulary.scores)}
 
     def ways(rest):
         if not rest:
