@@ -18,15 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from ipcover.config import reliable_checkpoint
 from ipcover.llm.rows import packed, unpacked
 from ipcover.llm.shingles import mix
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
 
-# Documents per language that a prototype is learned from, about.
+# Different texts per language that a prototype is learned from, about.
 DOCS_PER_LANGUAGE = 4000
 
+# Most languages to learn.  Each has a prototype in every task.
+MOST_LANGUAGES = 2000
+
 # Letter triples whose vectors a worker keeps at a time.
 KEPT_TRIPLES = 20_000
 
@@ -107,17 +111,21 @@ def learn_prototypes(
     """Unit prototype vector per language from ``text`` and ``lang``.
 
     Rows with a null in either are ignored.  A language with more than
-    ``docs_per_language`` documents is learned from about that many, picked by
-    a hash of the text; each task adds its documents up, so one vector per task
-    and language is shuffled and one per language reaches the driver.
+    ``docs_per_language`` different texts is learned from about that many, picked
+    by a hash of the text, and repeated texts count once.  Each task adds its
+    documents up, so one vector per task and language is shuffled and one per
+    language reaches the driver.  More than ``MOST_LANGUAGES`` different labels
+    are an error: such a column holds something else than languages.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_docs"))
-    share = F.lit(float(docs_per_language)) / F.col("_docs")
+    sizes = reliable_checkpoint(labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("_texts")))
+    if sizes.count() > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} different languages in the labels")
+    share = F.lit(float(docs_per_language)) / F.col("_texts")
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30) < share
-    # One row per language, of which there are as few as prototypes.
+    # One row per language, MOST_LANGUAGES at most.
     sizes = F.broadcast(sizes.withColumnRenamed("lang", "_lang"))
-    sample = labelled.join(sizes, F.col("lang") == F.col("_lang")).where(drawn)
+    sample = labelled.join(sizes, F.col("lang") == F.col("_lang")).where(drawn).select("text", "lang").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, totals = TripleVectors(dimensions), {}
@@ -139,8 +147,7 @@ def learn_prototypes(
             )
 
     summed = (
-        sample.select("text", "lang")
-        .mapInArrow(run, "lang string, place int, value double")
+        sample.mapInArrow(run, "lang string, place int, value double")
         .groupBy("lang", "place")
         .agg(F.sum("value").alias("value"))
         .groupBy("lang")

@@ -156,6 +156,16 @@ def test_languages_of_odd_texts(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_a_language_of_one_repeated_text_is_learned(spark, monkeypatch):
+    rows = [("guten Morgen liebe Leute", "de")] * 400 + [(f"good morning number {i}", "en") for i in range(60)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert set(language.learn_prototypes(labelled, docs_per_language=20)) == {"de", "en"}
+    assert language.learn_prototypes(labelled.limit(0)) == {}
+    monkeypatch.setattr(language, "MOST_LANGUAGES", 1)
+    with pytest.raises(ValueError, match="different languages"):
+        language.learn_prototypes(labelled)
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return segmentation.load_vocabulary(jobs.piece_model_file())
