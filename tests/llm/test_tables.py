@@ -1,5 +1,6 @@
 """URL rules, shards, mixing and the pipeline on small tables."""
 
+import random
 from collections import Counter
 
 import corpus_cases as corpus
@@ -78,7 +79,7 @@ def test_settled_quotas_follow_the_ring():
 def test_raked_weights_reach_the_targets(spark):
     cells = [(s, k, 1000 * (1 + i * j)) for i, s in enumerate(["a", "b", None]) for j, k in enumerate(["x", "y"])]
     table = spark.createDataFrame(cells, "source string, topic string, words long")
-    raked = mixing.rake(table, {"source": {"a": 1, "b": 1}, "topic": {"x": 1, "y": 1}}, keep=0.2, sweeps=30).collect()
+    raked = mixing.rake(table, {"source": {"a": 1, "b": 1}, "topic": {"x": 1, "y": 1}}, keep=0.2, settled=1e-7).collect()
     total = 0.2 * sum(c[2] for c in cells)
     for column, values in (("source", ["a", "b"]), ("topic", ["x", "y"])):
         for value in values:
@@ -86,10 +87,37 @@ def test_raked_weights_reach_the_targets(spark):
     assert all(r["probability"] == 0 for r in raked if r["source"] is None)
 
 
+def test_weights_equal_a_plain_fitting_loop_and_tell_what_is_missed(spark):
+    rng = random.Random(4)
+    cells = [(s, t, rng.randrange(50, 900)) for s in ("a", "b", None) for t in ("x", "y", "z")]
+    cells[2] = ("a", "z", 5)
+    goals = [{"a": 0.6, "b": 0.3, None: 0.1}, {"x": 0.2, "y": 0.2, "z": 0.6}]
+    total = 0.7 * sum(c[2] for c in cells)
+    fitted = {c[:2]: 0.7 * c[2] for c in cells}
+
+    def held(axis, value):
+        return sum(w for cell, w in fitted.items() if cell[axis] == value)
+
+    for _ in range(400):
+        for axis, goal in enumerate(goals):
+            scales = {value: share * total / held(axis, value) for value, share in goal.items()}
+            fitted = {c[:2]: min(c[2], fitted[c[:2]] * scales[c[axis]]) for c in cells}
+    # Null has no name in a rule, so the same table is raked with a name for it.
+    named = [(s or "none", t, w) for s, t, w in cells]
+    rules = {"s": {k or "none": v for k, v in goals[0].items()}, "t": goals[1]}
+    raked = mixing.rake(spark.createDataFrame(named, "s string, t string, words long"), rules, 0.7, settled=1e-9).collect()
+    for row in raked:
+        source = None if row["s"] == "none" else row["s"]
+        assert abs(row["probability"] * row["words"] - fitted[source, row["t"]]) < 1e-3 * total
+        assert abs(row["reached"]["s"] - held(0, source) / (goals[0][source] * total)) < 1e-3
+        assert abs(row["reached"]["t"] - held(1, row["t"]) / (goals[1][row["t"]] * total)) < 1e-3
+    assert min(row["reached"]["t"] for row in raked) < 0.99
+
+
 def test_sampling_keeps_every_row_and_the_share(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
-    plan = mixing.sampling_plan(docs.withColumn("words", F.lit("clash"))).collect()
-    assert len(plan) == docs.count()
+    plan = mixing.sampling_plan(docs.withColumns({"words": F.lit("clash"), "_cell": F.lit(1)})).collect()
+    assert len(plan) == docs.count() and all(r["_cell"] == 1 for r in plan)
     words = sum(r["words"] for r in plan)
     # Targets beyond what a cell holds are cut, so a little less may be kept.
     assert mixing.KEEP - 0.08 < sum(r["words"] * r["probability"] for r in plan) / words <= mixing.KEEP + 1e-6
