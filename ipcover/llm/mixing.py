@@ -26,7 +26,7 @@ KEEP = 0.6
 
 # Passes over the marginals end when the last one moved no probability by more
 # than this, which is looked at after every few passes.
-SETTLED = 1e-4
+SETTLED = 1e-2
 PASSES_BETWEEN_LOOKS = 8
 MOST_PASSES = 200
 
