@@ -353,7 +353,7 @@ QUALIFY row_number() OVER (PARTITION BY h.n ORDER BY b.prefix_len DESC, b.block_
 SHARED_SPACE_BY_OWNERS = """
 WITH r AS (SELECT owner_as AS o, lo, hi, MAX(hi) OVER (PARTITION BY owner_as ORDER BY lo, hi
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
-           FROM addr_ranges WHERE lo <= hi),
+           FROM (SELECT DISTINCT owner_as, lo, hi FROM addr_ranges WHERE lo <= hi)),
 g AS (SELECT *, COUNT(CASE WHEN reached IS NULL OR lo > reached + 1 THEN 1 END)
                   OVER (PARTITION BY o ORDER BY lo, hi ROWS UNBOUNDED PRECEDING) AS run FROM r),
 m AS (SELECT o, MIN(lo) AS lo, MAX(hi) AS hi FROM g GROUP BY o, run)
