@@ -133,3 +133,21 @@ def test_addresses_in_nested_blocks(spark):
             best = min(around, default=None, key=lambda b: b[:2])
             want = (None, None, None) if best is None else (best[1], best[2], -best[0])
             assert (r["block_id"], r["owner_as"], r["prefix_len"]) == want
+
+
+def joined_by_block(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Join" in line and "prefix_len" in line]
+
+
+def test_overlaps_are_resolved_without_a_lookup_per_block_length(spark):
+    got = blocks.resolve_overlaps(spark.createDataFrame(some_ranges(1), SCHEMA), buckets=6)
+    assert joined_by_block(got) == []
+
+
+def test_least_changes_begin_every_bucket(spark):
+    kind = "lo long, hi long, value struct<size:long,id:long,owner:string>"
+    ranges = spark.createDataFrame([(0, SPACE - 1, (1, 1, "a")), (7, 8, (0, 2, None))], kind)
+    found = sorted((r["_bucket"], r["pos"], r["value"]["id"]) for r in blocks.least_changes(ranges, [5, 9, 12]).collect())
+    assert found == [(0, 0, 1), (1, 5, 1), (1, 7, 2), (2, 9, 1), (3, 12, 1)]
