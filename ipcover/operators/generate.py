@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from ipcover.functions.ipv4 import SPACE
 
+# Ranges that one task generates at most by default: few enough that a sweep can
+# fold their boundaries in memory.
+RANGES_PER_TASK = 1_000_000
+
 
 def _uniform(bound: Column | int, *parts: Column | int) -> Column:
     """Uniform integer in ``0 .. bound - 1`` from a hash of ``parts``."""
@@ -48,7 +52,9 @@ def generate_ranges(
     if base < 0 or size <= 0 or base + size > SPACE:
         raise ValueError("base and size must describe a part of the IPv4 space")
     width_bound = math.floor(rate * (size - 1))
-    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    if not partitions:
+        partitions = max(spark.sparkContext.defaultParallelism, -(-n // RANGES_PER_TASK))
+    ids = spark.range(0, n, 1, partitions)
     lo = F.lit(base).cast("long") + _uniform(size, F.col("id"), seed, 1)
     width = _uniform(width_bound + 1, F.col("id"), seed, 2)
     last = base + size - 1

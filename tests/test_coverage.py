@@ -251,3 +251,9 @@ def test_scan_reads_only_range_columns(spark, tmp_path):
     plan = C.exclusive_ranges(spark.read.parquet(path), buckets=4)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<lo:bigint,hi:bigint>" in plan
     assert "PushedFilters: [IsNotNull(lo), IsNotNull(hi)]" in plan
+
+
+def test_generated_ranges_are_dealt_over_more_tasks_as_they_grow(spark):
+    from ipcover.operators.generate import RANGES_PER_TASK, generate_ranges
+
+    assert generate_ranges(spark, 300 * RANGES_PER_TASK).rdd.getNumPartitions() == 300
