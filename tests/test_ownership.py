@@ -151,3 +151,17 @@ def test_least_changes_begin_every_bucket(spark):
     ranges = spark.createDataFrame([(0, SPACE - 1, (1, 1, "a")), (7, 8, (0, 2, None))], kind)
     found = sorted((r["_bucket"], r["pos"], r["value"]["id"]) for r in blocks.least_changes(ranges, [5, 9, 12]).collect())
     assert found == [(0, 0, 1), (1, 5, 1), (1, 7, 2), (2, 9, 1), (3, 12, 1)]
+
+
+def test_addresses_are_matched_without_a_lookup_per_block_length(spark):
+    hosts = spark.createDataFrame([(1, 10), (2, SPACE - 1), (3, None), (4, 10)], "host_id long, ip long")
+    held = [(7, "a", 0, 0), (8, "b", 9, 30), (6, None, 11, 30), (5, "c", 10, 33), (4, "d", None, 32)]
+    nets = spark.createDataFrame(held, "block_id long, owner_as string, ip long, prefix_len int")
+    got = blocks.match_addresses(hosts, nets, buckets=4)
+    assert joined_by_block(got) == []
+    assert {tuple(r) for r in got.collect()} == {
+        (1, 10, 6, None, 30),
+        (4, 10, 6, None, 30),
+        (2, SPACE - 1, 7, "a", 0),
+        (3, None, None, None, None),
+    }
