@@ -8,6 +8,7 @@ import pytest
 
 from ipcover.operators.coverage import one_sided_coverage
 from ipcover.operators.holders import trace_holders
+from ipcover.sources.text import usable_ranges
 
 START = datetime(2026, 10, 1)
 RANGES = "range_id long, owner_as string, lo long, hi long, observed_at timestamp"
@@ -57,3 +58,11 @@ def test_runs_that_one_table_covers_alone(spark, seed):
     frames = [spark.createDataFrame(t, "lo long, hi long") for t in tables]
     got = one_sided_coverage(*frames, buckets=5).collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_text_ends_are_parsed_once(spark):
+    rows = [("10.0.0.0", " 10.0.0.9"), ("10.0.0.9", "10.0.0.0"), ("10.0.0.256", "10.0.1.0"), (None, "10.0.0.0")]
+    stored = usable_ranges(spark.createDataFrame(rows, "ipfr string, ipto string"))
+    width = stored.where("lo < hi").select((stored["hi"] - stored["lo"]).alias("width"), "lo", "hi")
+    assert width._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
+    assert [tuple(r) for r in width.collect()] == [(9, 10 << 24, (10 << 24) + 9)]
