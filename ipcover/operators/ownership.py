@@ -1,24 +1,23 @@
 """Who holds the exclusive space, and who shares the rest.
 
 Both jobs trace results of the coverage sweep back to their source: to single
-ranges by carrying ids along the sweep, and to pairs of owners by looking up
-where one owner's space begins inside another's.
+ranges by carrying ids along the sweep, and to pairs of owners by comparing
+their space stretch by stretch of the address line.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ipcover.config import reliable_checkpoint
-from ipcover.functions.ipv4 import cidr_blocks
-from ipcover.operators.blocks import lengths_of, probes
+from ipcover.functions.ipv4 import SPACE
 from ipcover.operators.coverage import CoveragePlan, valid_ranges
-from ipcover.operators.sweep import sweep
+from ipcover.operators.sweep import sweep, with_bucket
 
-# Blocks of at most this many bits hold many range starts and are dealt over several tasks.
-WIDE = 16
-TASKS_PER_WIDE_BLOCK = 16
+# Overlapping parts of runs compared in one step.
+PAIRS_AT_ONCE = 1 << 21
 
 
 def exclusive_share(ranges: DataFrame, id_col: str = "range_id", buckets: int | None = None) -> DataFrame:
@@ -68,42 +67,62 @@ def shared_space(ranges: DataFrame, owner: str = "owner_as", buckets: int | None
     An owner's own overlaps and repeats count once.  ``owner_a`` is the smaller
     text; ranges without an owner form one owner, which comes last.
 
-    Each owner's ranges are first merged into separate runs.  Of two runs that
-    overlap, one begins inside the other, so every overlap is found once, by
-    looking up the start of each run in the blocks of all others.
+    Each owner's ranges are first merged into separate runs.  The address line
+    is then cut into buckets and every run into its parts there, so each bucket
+    adds up the overlaps of its own parts.  At most one run of an owner goes on
+    past the edge of a bucket.
     """
     plan = CoveragePlan(ranges, keys=[owner], buckets=buckets)
     covered, before = F.col("depth") > 0, F.col("prev_depth") > 0
-    runs = reliable_checkpoint(plan.runs(covered, before).where(covered).select(F.col(owner).alias("owner"), "lo", "hi"))
-
-    def dealt(task: Column) -> Column:
-        return F.when(F.col("prefix_len") <= WIDE, task).otherwise(F.lit(0)).alias("task")
-
-    blocks = runs.select(
-        F.col("owner").alias("held_by"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.inline(cidr_blocks("lo", "hi"))
-    )
-    lengths = lengths_of(blocks)
-    if not lengths:
-        return runs.select(
-            F.col("owner").alias("owner_a"), F.col("owner").alias("owner_b"), F.col("lo").alias("shared_addresses")
+    runs = plan.runs(covered, before).where(covered).select(F.col(owner).cast("string").alias("owner"), "lo", "hi")
+    edges = F.lit(np.array([0, *plan.cuts, SPACE + 1], dtype=np.int64))
+    parts = (
+        with_bucket(with_bucket(runs, "lo", plan.cuts, "_from"), "hi", plan.cuts, "_to")
+        .select("owner", "lo", "hi", F.explode(F.sequence("_from", "_to")).alias("_bucket"))
+        .select(
+            "_bucket",
+            "owner",
+            F.greatest("lo", F.get(edges, F.col("_bucket"))).alias("lo"),
+            F.least("hi", F.get(edges, F.col("_bucket") + 1) - 1).alias("hi"),
         )
-    copies = F.when(F.col("prefix_len") <= WIDE, F.sequence(F.lit(0), F.lit(TASKS_PER_WIDE_BLOCK - 1))).otherwise(
-        F.array(F.lit(0))
-    )
-    blocks = blocks.withColumn("task", F.explode(copies))
-    starts = runs.select("*", F.inline(probes("lo", lengths))).select(
-        "*", dealt(F.pmod(F.xxhash64("owner", "lo"), F.lit(TASKS_PER_WIDE_BLOCK)).cast("int"))
     )
-    # Of two runs that begin together, the one of the later owner counts as inside.
-    inside = (F.col("_lo") < F.col("lo")) | ((F.col("_lo") == F.col("lo")) & _before("held_by", "owner"))
-    met = starts.join(blocks, ["prefix_len", "network", "task"]).where(inside)
-    in_order = _before("held_by", "owner")
+    met = parts.groupBy("_bucket").applyInArrow(_shared_in_bucket, "a string, b string, addresses long")
+    in_order = _before("a", "b")
     return (
         met.select(
-            F.when(in_order, F.col("held_by")).otherwise(F.col("owner")).alias("owner_a"),
-            F.when(in_order, F.col("owner")).otherwise(F.col("held_by")).alias("owner_b"),
-            (F.least("hi", "_hi") - F.col("lo") + 1).alias("addresses"),
+            F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("owner_a"),
+            F.when(in_order, F.col("b")).otherwise(F.col("a")).alias("owner_b"),
+            "addresses",
         )
         .groupBy("owner_a", "owner_b")
         .agg(F.sum("addresses").alias("shared_addresses"))
     )
+
+
+def _shared_in_bucket(parts: pa.Table) -> pa.Table:
+    """``a, b, addresses``: what every two owners share among the ``owner, lo, hi`` of one bucket.
+
+    In order of ``lo``, the parts that begin inside a part are the ones right
+    behind it.  They are paired up ``PAIRS_AT_ONCE`` at a time.
+    """
+    parts = parts.sort_by("lo")
+    named = parts["owner"].combine_chunks().dictionary_encode(null_encoding="encode")
+    owner, owners = named.indices.to_numpy().astype(np.int64), len(named.dictionary)
+    lo, hi = parts["lo"].to_numpy(), parts["hi"].to_numpy()
+    inside = np.searchsorted(lo, hi, side="right") - np.arange(len(lo)) - 1
+    pairs_before = np.concatenate([[0], np.cumsum(inside)])
+    totals = pa.table({"pair": pa.array([], pa.int64()), "addresses": pa.array([], pa.int64())})
+    start = 0
+    while start < len(lo):
+        # At least one part, whose pairs are fewer than the rows of the bucket.
+        end = max(start + 1, int(np.searchsorted(pairs_before, pairs_before[start] + PAIRS_AT_ONCE, side="right")) - 1)
+        outer = np.repeat(np.arange(start, end), inside[start:end])
+        inner = outer + 1 + np.arange(len(outer)) - (pairs_before[outer] - pairs_before[start])
+        shared = np.minimum(hi[outer], hi[inner]) - lo[inner] + 1
+        pair = np.minimum(owner[outer], owner[inner]) * owners + np.maximum(owner[outer], owner[inner])
+        both = pa.concat_tables([totals, pa.table({"pair": pair, "addresses": shared})])
+        summed = both.group_by("pair", use_threads=False).aggregate([("addresses", "sum")])
+        totals = pa.table({"pair": summed["pair"], "addresses": summed["addresses_sum"]})
+        start = end
+    a, b = np.divmod(totals["pair"].to_numpy(), max(owners, 1))
+    return pa.table({"a": named.dictionary.take(pa.array(a)), "b": named.dictionary.take(pa.array(b)), "addresses": totals["addresses"]})

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from ipcover.functions.ipv4 import SPACE
@@ -72,6 +73,27 @@ def test_shared_space_of_wide_and_no_ranges(spark):
     assert ownership.shared_space(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_shared_space_without_a_lookup_per_block_length(spark):
+    rows = [(1, "a", 0, 99), (2, "b", 50, 149), (3, None, 99, 100)]
+    got = ownership.shared_space(spark.createDataFrame(rows, SCHEMA), buckets=4)
+    assert joined_by_block(got) == []
+    assert "FlatMapGroupsInArrow" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in got.collect()} == {("a", "b", 50), ("a", None, 1), ("b", None, 2)}
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 1 << 20])
+def test_overlaps_of_a_bucket_in_several_steps(monkeypatch, at_once):
+    monkeypatch.setattr(ownership, "PAIRS_AT_ONCE", at_once)
+    # Runs of one owner never overlap.
+    parts = [(o, lo, lo + 5 + i) for i, o in enumerate(["a", "b", None]) for lo in range(i, 90, 15)]
+    names, lo, hi = zip(*parts)
+    got = ownership._shared_in_bucket(pa.table({"owner": pa.array(names, pa.string()), "lo": lo, "hi": hi})).to_pylist()
+    want = Counter()
+    for (a, a_lo, a_hi), (b, b_lo, b_hi) in combinations(parts, 2):
+        want[frozenset((a, b))] += max(0, min(a_hi, b_hi) - max(a_lo, b_lo) + 1) if a != b else 0
+    assert {frozenset((r["a"], r["b"])): r["addresses"] for r in got} == +want
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_resolve_overlaps(spark, seed):
     rows = some_ranges(seed)
