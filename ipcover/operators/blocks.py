@@ -5,7 +5,7 @@ ranges, and the most specific range around each address is found bucket by
 bucket (``least_changes``), so an address meets no range of another bucket.
 
 Where all blocks around an address are wanted, they are found by equality on
-(length, masked address), one probe per length that occurs (``probes``).
+(length, masked address), one probe per length (``probes``).
 """
 
 from __future__ import annotations
@@ -25,11 +25,6 @@ def valid_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("ip").isNotNull() & F.col("prefix_len").between(0, 32))
 
 
-def lengths_of(blocks: DataFrame) -> list[int]:
-    """The prefix lengths that occur, 33 at most."""
-    return sorted(r[0] for r in blocks.select("prefix_len").distinct().collect())
-
-
 def probes(position: Column | str, lengths: list[int]) -> Column:
     """The block around an address for each length: an array of ``prefix_len, network``."""
     return F.array(

@@ -12,21 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ipcover.config import reliable_checkpoint
 from ipcover.functions.ipv4 import cidr_blocks
-from ipcover.operators.blocks import lengths_of, probes
+from ipcover.operators.blocks import probes
 from ipcover.operators.coverage import valid_ranges
 from ipcover.operators.sweep import choose_cut_points, with_bucket
 
-# Places within one microsecond: the first for ranges, the others for sightings,
-# so that many sightings at one time can still be cut into several buckets.
-PLACES = 32
+# Places within one microsecond: the lower half for ranges, the upper half for
+# sightings, so that many rows of one time can still be cut into several buckets.
+PLACE_BITS = 5
+HALF = 1 << (PLACE_BITS - 1)
 
 BLOCK = ["prefix_len", "network"]
 
 
-def _place(time: str, place: Column) -> Column:
-    return F.unix_micros(time) * PLACES + place
+def _place(time: str, spread_by: str, half: int) -> Column:
+    place = F.pmod(F.xxhash64(spread_by), F.lit(HALF)) + half * HALF
+    return (F.unix_micros(time) * (1 << PLACE_BITS) + place).alias("pos")
+
+
+def _time(pos: str) -> Column:
+    return F.timestamp_micros(F.shiftright(pos, PLACE_BITS))
 
 
 def trace_holders(sightings: DataFrame, ranges: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -37,35 +42,23 @@ def trace_holders(sightings: DataFrame, ranges: DataFrame, buckets: int | None =
     without a holder, an address or a time get nulls.  Ranges observed later
     never change a row.
     """
-    blocks = reliable_checkpoint(
-        valid_ranges(ranges)
-        .where(F.col("observed_at").isNotNull())
-        .select("observed_at", "range_id", F.inline(cidr_blocks("lo", "hi")))
-        .groupBy(*BLOCK, "observed_at")
-        .agg(F.min("range_id").alias("range_id"))
-    )
-    # Of equal times the larger complement is the smaller id.
-    found = F.struct("observed_at", F.bitwise_not("range_id").alias("id"))
+    observed = valid_ranges(ranges).where(F.col("observed_at").isNotNull())
+    held_at = _place("observed_at", "range_id", 0)
+    blocks = observed.select(held_at, "range_id", F.inline(cidr_blocks("lo", "hi")))
     asked = sightings.where(F.col("ip").isNotNull() & F.col("seen_at").isNotNull()).select("ip", "seen_at").distinct()
-    spread = F.pmod(F.xxhash64("ip"), F.lit(PLACES - 1)) + 1
-    events = blocks.select(*BLOCK, _place("observed_at", F.lit(0)).alias("pos"), found.alias("held")).unionByName(
-        asked.select("ip", "seen_at", F.inline(probes("ip", lengths_of(blocks) or [0]))).select(
-            *BLOCK, _place("seen_at", spread).alias("pos"), "ip", "seen_at"
-        ),
-        allowMissingColumns=True,
-    )
-    positions = blocks.select(_place("observed_at", F.lit(0)).alias("pos")).unionByName(
-        asked.select(_place("seen_at", spread).alias("pos"))
+    seen_at = _place("seen_at", "ip", 1)
+    events = blocks.select(*BLOCK, "pos", "range_id").unionByName(
+        asked.select(seen_at, "ip", F.inline(probes("ip", list(range(33))))), allowMissingColumns=True
     )
-    cuts = choose_cut_points(blocks, positions, "pos", buckets)
+    cuts = choose_cut_points(blocks, observed.select(held_at).unionByName(asked.select(seen_at)), "pos", buckets)
     latest = (
         _latest_before(events, cuts)
-        .where(F.col("ip").isNotNull() & F.col("held").isNotNull())
-        .groupBy("ip", "seen_at")
+        .where(F.col("held").isNotNull())
+        .groupBy("ip", "pos")
         .agg(F.max("held").alias("held"))
         .select(
             F.col("ip").alias("_ip"),
-            F.col("seen_at").alias("_seen_at"),
+            _time("pos").alias("_seen_at"),
             F.col("held.observed_at").alias("observed_at"),
             F.bitwise_not("held.id").alias("range_id"),
         )
@@ -78,21 +71,27 @@ def trace_holders(sightings: DataFrame, ranges: DataFrame, buckets: int | None =
 
 
 def _latest_before(events: DataFrame, cuts: list[int]) -> DataFrame:
-    """``events`` with the greatest ``held`` of their block up to their own ``pos``.
+    """``ip, pos`` of every sighting's blocks with the latest range ``held`` there by then.
 
     A busy block is cut into buckets of time; each bucket starts with what the
     buckets before it held.
     """
     part = [*BLOCK, "_bucket"]
-    data = with_bucket(events, "pos", cuts).repartition(*part)
+    # The join below asks for keys that are not null; asked of all rows at once,
+    # that leaves one shuffle for both uses.
+    keyed = events.where(F.col("prefix_len").isNotNull() & F.col("network").isNotNull())
+    data = with_bucket(keyed, "pos", cuts).repartition(*part)
+    # Of equal times the larger complement is the smaller id.  It reads every
+    # column that travels, for the same reason.
+    held = F.when(F.col("ip").isNull(), F.struct(_time("pos").alias("observed_at"), F.bitwise_not("range_id").alias("id")))
     earlier = Window.partitionBy(*BLOCK).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         data.groupBy(*part)
-        .agg(F.max("held").alias("_held"))
+        .agg(F.max(held).alias("_held"))
         .select(*part, F.max("_held").over(earlier).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
     running = Window.partitionBy(*part).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = data.withColumn("held", F.max("held").over(running))
+    local = data.select(*part, "ip", "pos", F.max(held).over(running).alias("held")).where(F.col("ip").isNotNull())
     # What a bucket itself holds is later than anything carried into it.
-    return local.join(carried, part, "left").withColumn("held", F.coalesce("held", "_carried"))
+    return local.join(carried, part, "left").select("ip", "pos", F.coalesce("held", "_carried").alias("held"))

@@ -40,6 +40,15 @@ def test_latest_range_observed_by_then(spark, seed, count):
     assert {tuple(r) for r in got} == want
 
 
+def test_blocks_are_moved_once(spark):
+    ranges = spark.createDataFrame([(1, "a", 0, 99, day(1)), (2, "b", 50, 60, day(3))], RANGES)
+    got = trace_holders(spark.createDataFrame([(1, 55, day(2)), (2, 55, day(3))], SIGHTINGS), ranges, buckets=3)
+    assert {(r["host_id"], r["range_id"]) for r in got.collect()} == {(1, 1), (2, 2)}
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    assert not any("Scan ExistingRDD" in line and "prefix_len" in line for line in plan)
+    assert sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in plan) == 1
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_runs_that_one_table_covers_alone(spark, seed):
     rng = random.Random(seed)
