@@ -64,23 +64,47 @@ def _run_ends(codes: Column, least_run: int) -> Column:
     # The bytes of a run so far are kept above the number of its lines.
     enough = least_run << LENGTH_BITS
 
-    def grow(run: Column, code: Column) -> Column:
-        return F.when(run >= enough, run).otherwise(
-            run + F.shiftleft(F.greatest(_length(code), F.lit(1).cast("long")), LENGTH_BITS) + 1
-        )
-
-    def far_end(start: Column) -> Column:
-        run = F.aggregate(F.slice(codes, start + 1, least_run), F.lit(0).cast("long"), grow)
-        return once(run, lambda r: F.when(r >= enough, start + _length(r).cast("int") - 1))
-
-    def end(start: Column, lines: int, size: Column) -> Column:
-        """The end, when the first ``lines`` have ``size`` bytes."""
-        more = far_end(start) if lines == NEAR_LINES else once(
-            size + _length(F.get(codes, start + lines)), lambda s: end(start, lines + 1, s)
-        )
-        return F.when(size >= least_run, start + lines - 1).when(size.isNotNull(), more)
-
-    return F.transform(codes, lambda code, start: end(start, 1, _length(code)))
+    def step(length: Column) -> Column:
+        return F.shiftleft(F.greatest(length, F.lit(1).cast("long")), LENGTH_BITS) + 1
+
+    def sums(steps: Column) -> Column:
+        """For every line, the sum of ``NEAR_LINES`` steps from there, or null."""
+        return F.transform(steps, lambda first, i: sum((F.get(steps, i + k) for k in range(1, NEAR_LINES)), first))
+
+    def ends(lengths: Column, steps: Column, sums: Column) -> Column:
+        def grown(start: Column, run: Column, first: int, lines: int) -> Column:
+            """The end, when the run has the size ``run`` before its line ``first``."""
+            size = F.aggregate(
+                F.slice(steps, start + first + 1, lines), run, lambda r, step: F.when(r >= enough, r).otherwise(r + step)
+            )
+            return once(size, lambda r: F.when(r >= enough, start + _length(r).cast("int") - 1))
+
+        def end(length: Column, start: Column) -> Column:
+            # Plain sums: a variable for every sum costs far more than adding again.
+            size, near = length, F.when(length >= least_run, start)
+            for more in range(1, NEAR_LINES):
+                size = size + F.get(lengths, start + more)
+                near = near.when(size >= least_run, start + more)
+            near = near.when(size.isNotNull(), grown(start, F.lit(0).cast("long"), 0, NEAR_LINES))
+            # Short lines: whole sums lead close to the end.
+            one = F.get(sums, start)
+            two = one + F.get(sums, start + NEAR_LINES)
+            three = two + F.get(sums, start + 2 * NEAR_LINES)
+            far = (
+                F.when(two >= enough, grown(start, one, NEAR_LINES, NEAR_LINES))
+                .when(three >= enough, grown(start, two, 2 * NEAR_LINES, NEAR_LINES))
+                .otherwise(grown(start, one, NEAR_LINES, least_run))
+            )
+            return F.when(one < enough, far).otherwise(near)
+
+        return F.transform(lengths, end)
+
+    return once(
+        F.transform(codes, _length),
+        lambda lengths: once(
+            F.transform(lengths, step), lambda steps: once(sums(steps), lambda whole: ends(lengths, steps, whole))
+        ),
+    )
 
 
 def _selected_runs(codes: Column, least_run: int) -> Column:
@@ -197,14 +221,14 @@ def repeated_runs(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
         ),
         "line-codes",
     )
-    selected = once(once(F.col("codes"), lambda c: F.array_sort(_selected_runs(c, least_run))), _with_distance)
+    selected = once(once(F.col("codes"), lambda c: F.sort_array(_selected_runs(c, least_run))), _with_distance)
     runs = saved(lines.select("doc_id", F.inline(selected)), "selected-runs")
     fresh = runs.where("distance is null")
     # Few runs repeat; once stored, their number decides how they are joined.
     sources = saved(
         fresh.groupBy("code")
-        .agg(F.min("doc_id").alias("source"), F.min_by("first", "doc_id").alias("place"), F.max("doc_id").alias("_latest"))
-        .where("_latest > source")
+        .agg(F.min("doc_id").alias("source"), F.min_by("first", "doc_id").alias("place"), F.count("*").alias("_times"))
+        .where("_times > 1")
         .select(F.col("code").alias("_code"), "source", "place"),
         "repeated-runs",
     )
@@ -215,7 +239,11 @@ def repeated_runs(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
         .distinct()
     )
     inside = runs.where("distance is not null").select("doc_id", "distance").distinct()
-    earlier = lines.select(F.col("doc_id").alias("source"), F.col("codes").alias("earlier"))
+    # Few texts are the first place of a repetition; only their lines are moved.
+    first_places = sources.select("source").distinct()
+    earlier = lines.join(first_places, F.col("doc_id") == F.col("source"), "left_semi").select(
+        F.col("doc_id").alias("source"), F.col("codes").alias("earlier")
+    )
 
     def stretches(earlier: str, within: bool) -> Column:
         return _equal_stretches(F.col("codes"), F.col(earlier), F.col("distance"), F.lit(within), least_run).alias("runs")

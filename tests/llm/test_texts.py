@@ -39,6 +39,29 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_runs_end_where_they_are_long_enough(spark):
+    rng = random.Random(5)
+    longest = [0, 1, 3, 9, 30, 90]
+    docs = [[rng.randint(0, rng.choice(longest[: 1 + n % 6])) for _ in range(n)] for n in range(180)]
+
+    def end(lengths, start):
+        """The first lines count as they are; where they don't suffice, an empty line counts as one byte."""
+        for least, most in ((0, line_dedup.NEAR_LINES), (1, len(lengths))):
+            size = 0
+            for i, length in enumerate(lengths[start : start + most]):
+                size += max(length, least)
+                if size >= line_dedup.LEAST_RUN:
+                    return start + i
+            if start + line_dedup.NEAR_LINES > len(lengths):
+                return None
+        return None
+
+    rows = spark.createDataFrame([(d,) for d in docs], "codes array<long>")
+    ends = line_dedup._run_ends(F.col("codes"), line_dedup.LEAST_RUN)
+    for codes, found in rows.select("codes", ends).collect():
+        assert found == [end(codes, i) for i in range(len(codes))]
+
+
 def test_passages_go_though_their_lines_also_stand_alone(spark):
     rng = random.Random(12)
     lines = [corpus.sentence(rng, 9) for _ in range(7)]
