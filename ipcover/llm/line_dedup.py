@@ -221,6 +221,8 @@ def repeated_runs(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
         ),
         "line-codes",
     )
+    # True of every row; stated here, it gives all joins below the same filter and so the same shuffle.
+    lines = lines.where("version is not null")
     selected = once(once(F.col("codes"), lambda c: F.sort_array(_selected_runs(c, least_run))), _with_distance)
     runs = saved(lines.select("doc_id", F.inline(selected)), "selected-runs")
     fresh = runs.where("distance is null")
@@ -239,18 +241,26 @@ def repeated_runs(docs: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
         .distinct()
     )
     inside = runs.where("distance is not null").select("doc_id", "distance").distinct()
-    # Few texts are the first place of a repetition; only their lines are moved.
+    # Few texts are the first place of a repetition; only their lines are moved on.  Their
+    # version is read as well, so that all joins by doc_id share one shuffle of the lines.
     first_places = sources.select("source").distinct()
     earlier = lines.join(first_places, F.col("doc_id") == F.col("source"), "left_semi").select(
-        F.col("doc_id").alias("source"), F.col("codes").alias("earlier")
+        F.col("doc_id").alias("source"), F.col("version").alias("earlier_version"), F.col("codes").alias("earlier")
     )
 
     def stretches(earlier: str, within: bool) -> Column:
-        return _equal_stretches(F.col("codes"), F.col(earlier), F.col("distance"), F.lit(within), least_run).alias("runs")
+        return _equal_stretches(F.col("codes"), F.col(earlier), F.col("distance"), F.lit(within), least_run)
 
+    # A copy of a whole text repeats all of it; its lines need no comparing.
+    copied = (F.col("version") == F.col("earlier_version")) & (F.col("distance") == 0)
+    whole = F.array(F.struct(F.lit(0).alias("first"), (F.size("codes") - 1).alias("last")))
     places = ["doc_id", "version"]
-    found = across.join(lines, "doc_id").join(earlier, "source").select(*places, stretches("earlier", False))
-    found = found.unionByName(inside.join(lines, "doc_id").select(*places, stretches("codes", True)))
+    found = (
+        across.join(lines, "doc_id")
+        .join(earlier, "source")
+        .select(*places, F.when(copied, whole).otherwise(stretches("earlier", False)).alias("runs"))
+    )
+    found = found.unionByName(inside.join(lines, "doc_id").select(*places, stretches("codes", True).alias("runs")))
     return (
         found.where(F.size("runs") > 0)
         .groupBy(*places)

@@ -75,6 +75,26 @@ def test_passages_go_though_their_lines_also_stand_alone(spark):
     assert out[8] == f"{own[16]} {own[17]}"
 
 
+def test_lines_are_moved_once(spark):
+    rng = random.Random(6)
+    passage, own = (" ".join(corpus.sentence(rng, 9) for _ in range(5)) for _ in range(2))
+    # A copy of a whole text, a copy inside other text and a text that repeats itself.
+    docs = corpus.frame(spark, [passage, passage, f"{own}\n{passage}", f"{own}\n{own}"])
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = [spark.conf.get(name, None) for name in names]
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        cleaned = line_dedup.drop_repeated_lines(docs)
+        out = {r["doc_id"]: r["text"].strip() for r in cleaned.collect()}
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert out == {0: passage, 1: "", 2: own, 3: ""}
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].splitlines()
+    assert sum("FileScan" in line and "codes#" in line for line in plan) == 1
+
+
 def test_runs_that_overlap_their_own_copy_stay(spark):
     rng = random.Random(4)
     block = " ".join(corpus.sentence(rng, 9) for _ in range(5))
