op5_embedding_dedup: compare the vectors of equal filters once

Symptom: Linking embeddings took far more CPU than their size calls for, nearly all of it in Python.
Evidence: On 10,256 vectors, 63 of some 85 task seconds went into comparing filter by filter. Close vectors share dozens of filters with the same members, so 17,435 groups held only 2,222 different sets of vectors.
Fix: Of filters that hold the same vectors only the smallest is compared, which is the one a pair counts in anyway. Where an id has several vectors, all filters are compared as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1402 -> 396 s, shuffle 0.82 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 94 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 14678 -> 3541 s, shuffle 9.72 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 158 -> 111 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 0.6 GB of input CPU 1033 -> 722 s, shuffle 1.55 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 273 -> 239 MB.

@@ -107,6 +107,18 @@ def decode_filters(units: list[np.ndarray], share: float) -> list[np.ndarray]:
     return [np.sort(np.concatenate(filters)).astype(np.int64) for filters in found]
 
 
+def first_of_equal_filters(shared: DataFrame) -> DataFrame:
+    """The rows of ``shared`` without filters that hold the same vectors as a smaller one.
+
+    Close vectors meet in many filters, mostly with the same others, and a pair
+    counts in the smallest filter it shares only.  ``_n`` and ``_ids``, the size
+    and a hash of a filter's ids, tell which filters are equal.  That needs one
+    vector per id: an id with several brings all of them into each of its filters.
+    """
+    # By id alone, as the vectors are joined to these rows next.
+    return shared.repartition("id").groupBy("id", "kind", "_n", "_ids").agg(F.min("filter").alias("filter"))
+
+
 def _compare(group: pd.DataFrame) -> pd.DataFrame:
     """Links among the vectors of one filter (or of two blocks of it).
 
@@ -165,7 +177,8 @@ def link_vectors(df: DataFrame) -> DataFrame:
         .groupBy("label", "vector")
         .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     )
-    total = max(2, classes.count())
+    found, ids = classes.agg(F.count("id"), F.count_distinct("id")).first()
+    total = max(2, found)
     # A vector meets about one unrelated vector in all its filters together, until
     # the codebooks would get too large.
     share = min(0.01, max(1e-7, 1 / (3 * SHARED_FILTERS * total)))
@@ -194,11 +207,15 @@ def link_vectors(df: DataFrame) -> DataFrame:
         )
     )
     members = decoded.select("id", "kind", F.explode("filters").alias("filter"))
-    sizes = members.groupBy("kind", "filter").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    sizes = members.groupBy("kind", "filter").agg(
+        F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("id")).alias("_ids")
+    )
     shared = members.join(
-        sizes.select(F.col("kind").alias("_kind"), F.col("filter").alias("_filter"), "_n"),
+        sizes.where("_n > 1").select(F.col("kind").alias("_kind"), F.col("filter").alias("_filter"), "_n", "_ids"),
         (F.col("kind") == F.col("_kind")) & (F.col("filter") == F.col("_filter")),
     )
+    if ids == found:
+        shared = first_of_equal_filters(shared)
     # A large filter is cut into blocks, and every two blocks are compared by themselves.
     blocks = F.ceil(F.col("_n") / BLOCK_ROWS)
     block = F.pmod(F.xxhash64("id"), blocks)

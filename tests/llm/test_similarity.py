@@ -170,6 +170,27 @@ def test_short_vectors_are_linked(spark):
     assert {r["vec_id"]: r["component_id"] for r in got} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3, 5: 5}
 
 
+def test_filters_with_the_same_vectors_are_compared_once(spark, monkeypatch):
+    kept = []
+    first = vectors.first_of_equal_filters
+    monkeypatch.setattr(vectors, "first_of_equal_filters", lambda shared: kept.append((shared, first(shared))) or kept[0][1])
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((20, 32))
+    rows = [(i, x.tolist(), 0) for i, x in enumerate(np.concatenate([base, base + rng.standard_normal((20, 32)) * 0.02]))]
+    got = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r["vec_id"] % 20, r["n_links"]) for r in got} == {(r["component_id"], 1) for r in got}
+    every, once = (df.select("filter").distinct().count() for df in kept[0])
+    assert once <= 40 < 200 < every
+
+
+def test_ids_with_several_vectors_are_linked_by_all_of_them(spark):
+    one, other = np.eye(32)[:2].tolist()
+    rows = [(1, one, 0), (1, other, 0), (2, [*one[:-1], 0.1], 0), (3, [*other[:-1], 0.1], 0)]
+    got = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r["component_id"] for r in got} == {1}
+    assert {r["vec_id"] for r in got} == {1, 2, 3}
+
+
 def test_large_filters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 7)
     rng = np.random.default_rng(4)
