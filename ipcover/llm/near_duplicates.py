@@ -129,17 +129,18 @@ def probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def shingle_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``id, shingles``: the full shingle set of every document in ``ids``."""
+    """``id, hubs, shingles``: the rows of ``ids`` with the full shingle sets of their documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [_signed(shingle_hashes(text.as_py(), words)) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
+                [batch.column("id"), batch.column("hubs"), pa.array(sets, pa.list_(pa.int64()))],
+                names=["id", "hubs", "shingles"],
             )
 
-    texts = probably_in(docs.select("doc_id", "text"), ids).join(ids, F.col("doc_id") == F.col("id"), "left_semi")
-    return texts.mapInArrow(run, "id long, shingles array<long>")
+    texts = probably_in(docs.select("doc_id", "text"), ids).join(ids, F.col("doc_id") == F.col("id"))
+    return texts.select("id", "hubs", "text").mapInArrow(run, "id long, hubs array<long>, shingles array<long>")
 
 
 def hub_groups(classes: DataFrame) -> DataFrame:
@@ -172,12 +173,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS_PER_SHINGLE) -> Da
         .agg(F.min("doc_id").alias("first_id"), F.first("minhashes").alias("minhashes"))
     )
     members = saved(hub_groups(classes), "hub-groups")
-    wanted = reliable_checkpoint(members.select(F.explode(F.array("id", "hub")).alias("id")).distinct())
+    # Sets are large, so they are made with the hubs they go to, at most one per key.  A hub also has itself.
+    leads = members.select(F.col("hub").alias("id"), "hub").distinct()
+    wanted = reliable_checkpoint(members.select("id", "hub").unionByName(leads).groupBy("id").agg(F.collect_list("hub").alias("hubs")))
     sets = saved(shingle_sets(wanted, docs, words), "shingle-sets")
-    own, of_hub = sets, sets.select(F.col("id").alias("hub"), F.col("shingles").alias("_hub"))
+    own = sets.select("id", "shingles", F.explode("hubs").alias("hub")).where("id != hub")
+    of_hub = sets.where(F.array_contains("hubs", F.col("id"))).select(F.col("id").alias("hub"), F.col("shingles").alias("_hub"))
     common = F.size(F.array_intersect("shingles", "_hub"))
     compared = saved(
-        members.join(own, "id").join(of_hub, "hub").select(
+        own.join(of_hub, "hub").select(
             "id",
             "hub",
             _alike(common, F.size("shingles"), F.size("_hub")).alias("linked"),

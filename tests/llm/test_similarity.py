@@ -170,6 +170,13 @@ def test_short_vectors_are_linked(spark):
     assert {r["vec_id"]: r["component_id"] for r in got} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3, 5: 5}
 
 
+def test_shingle_sets_come_with_the_hubs_they_go_to(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "c d"), (2, None), (3, "e f"), (None, "g h")], "doc_id long, text string")
+    ids = spark.createDataFrame([(1, [1, 2]), (2, [1])], "id long, hubs array<long>")
+    got = near_duplicates.shingle_sets(ids, docs, 5).collect()
+    assert sorted((r["id"], sorted(r["hubs"]), len(r["shingles"])) for r in got) == [(1, [1, 2], 1), (1, [1, 2], 1), (2, [1], 0)]
+
+
 def test_filters_with_the_same_vectors_are_compared_once(spark, monkeypatch):
     kept = []
     first = vectors.first_of_equal_filters
